@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+RULES_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("seq", T.LongType()),
+])
 
 
 def latest_per_key(changes: DataFrame, key: str = "id", value: str = "threshold", order: str = "seq") -> DataFrame:
@@ -28,3 +36,49 @@ def active_rules(changes: DataFrame) -> DataFrame:
     rules too): id, threshold, seq.
     """
     return latest_per_key(changes).filter(F.col("threshold") != F.lit(0.0))
+
+
+def _read_or_none(spark, path: str):
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_rules_table(spark, table_path: str) -> DataFrame:
+    """The current contents of a stored rules table written by :func:`merge_rule_changes`."""
+    log = _read_or_none(spark, f"{table_path}/_log")
+    row = None if log is None else log.agg(F.max("version").alias("v")).first()
+    if row is None or row["v"] is None:
+        return spark.createDataFrame([], RULES_SCHEMA)
+    return spark.read.parquet(f"{table_path}/snapshot_{int(row['v']):08d}")
+
+
+def merge_rule_changes(spark, table_path: str, changes: DataFrame) -> int:
+    """Merge one batch of rule changes into the stored rules table at ``table_path``; return its version.
+
+    Batches arrive in seq order. Non-null non-zero changes upsert, 0.0 deletes,
+    and a delete of an unknown id changes nothing. The table keeps a log of
+    versions with the largest seq merged so far; changes at or below it were
+    applied already, so merging a batch again changes nothing. Each merge
+    writes a new snapshot folder and then appends one row to the log, so a
+    failed merge leaves the previous version in place.
+    """
+    log = _read_or_none(spark, f"{table_path}/_log")
+    state = None if log is None else log.orderBy(F.col("version").desc()).first()
+    version = 0 if state is None else int(state["version"])
+    high = None if state is None else state["high_seq"]
+    fresh = changes.filter(F.col("threshold").isNotNull()).select("id", "threshold", "seq")
+    if high is not None:
+        fresh = fresh.filter(F.col("seq") > F.lit(high))
+    top = fresh.agg(F.max("seq").alias("m")).first()["m"]
+    if top is None:
+        return version
+    current = read_rules_table(spark, table_path) if version else None
+    merged = fresh if current is None else current.select("id", "threshold", "seq").unionByName(fresh)
+    new_version = version + 1
+    active_rules(merged).write.mode("overwrite").parquet(f"{table_path}/snapshot_{new_version:08d}")
+    spark.createDataFrame(
+        [(new_version, int(top) if high is None else max(int(top), int(high)))], "version int, high_seq bigint"
+    ).coalesce(1).write.mode("append").parquet(f"{table_path}/_log")
+    return new_version
