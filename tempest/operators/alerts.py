@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tempest.functions import celsius, epoch_window_start, sensor_number
 from tempest.operators.ordered import (
-    Buckets,
+    BUCKET,
+    DEFAULT_ROWS_PER_BUCKET,
+    bucketed,
     last_value_so_far,
     next_row,
+    plan_buckets,
     prepare_scan,
     previous_row,
     running_count,
@@ -27,10 +30,10 @@ READING_COLS = ["seq", "id", "ts_ms", "temperature"]
 
 def jump_alerts(
     readings: DataFrame,
-    buckets: Buckets,
     threshold: float = 5.0,
     initial: float = 0.0,
     key: str | None = "id",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings that differ from the previous reading by more than ``threshold``.
 
@@ -40,7 +43,8 @@ def jump_alerts(
     Output: seq, id, ts_ms, temperature, diff.
     """
     keys = [key] if key else []
-    df = prepare_scan(readings.select(*READING_COLS), keys, buckets)
+    df = readings.select(*READING_COLS)
+    df = prepare_scan(df, keys, plan_buckets(df, "seq", rows_per_bucket, key))
     df = previous_row(df, keys, "seq", ["temperature"], "prev")
     diff = F.abs(F.col("temperature") - F.coalesce(F.col("prev.temperature"), F.lit(float(initial))))
     return (
@@ -51,7 +55,7 @@ def jump_alerts(
 
 
 def expiring_jump_alerts(
-    readings: DataFrame, buckets: Buckets, threshold: float = 1.5, ttl_ms: int = 1000
+    readings: DataFrame, threshold: float = 1.5, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Per-sensor jumps above ``threshold`` where the previous reading counts only within ``ttl_ms``.
 
@@ -59,7 +63,8 @@ def expiring_jump_alerts(
     is forgotten. Negative gaps (clock disorder) count. Output: seq, id, ts_ms,
     temperature, diff.
     """
-    df = prepare_scan(readings.select(*READING_COLS), ["id"], buckets)
+    df = readings.select(*READING_COLS)
+    df = prepare_scan(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
     df = previous_row(df, ["id"], "seq", ["ts_ms", "temperature"], "prev")
     diff = F.abs(F.col("temperature") - F.col("prev.temperature"))
     fresh = F.col("prev").isNotNull() & ((F.col("ts_ms") - F.col("prev.ts_ms")) <= F.lit(ttl_ms))
@@ -70,12 +75,13 @@ def expiring_jump_alerts(
     )
 
 
-def idle_spells(readings: DataFrame, buckets: Buckets, ttl_ms: int = 1000) -> DataFrame:
+def idle_spells(readings: DataFrame, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Readings after which the sensor stays silent for more than ``ttl_ms`` (or for good).
 
     Output: id, last_seq, last_ts_ms, idle_at_ms = last_ts_ms + ttl_ms.
     """
-    df = prepare_scan(readings.select(*READING_COLS), ["id"], buckets)
+    df = readings.select(*READING_COLS)
+    df = prepare_scan(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
     df = next_row(df, ["id"], "seq", ["ts_ms"], "next")
     idle = F.col("next").isNull() | ((F.col("next.ts_ms") - F.col("ts_ms")) > F.lit(ttl_ms))
     return df.filter(idle).select(
@@ -96,28 +102,28 @@ def with_shard(readings: DataFrame, shards: int) -> DataFrame:
 
 
 def shard_high_counts(
-    readings: DataFrame, buckets: Buckets, threshold: float = 50.0, shards: int = 8
+    readings: DataFrame, threshold: float = 50.0, shards: int = 8, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """For each reading above ``threshold``: its shard and running count in that shard.
 
     Output: seq, shard, shard_cnt.
     """
     df = with_shard(readings.select(*READING_COLS), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    df = prepare_scan(df, ["shard"], buckets)
+    df = prepare_scan(df, ["shard"], plan_buckets(df, "seq", rows_per_bucket, "shard"))
     return running_count(df, ["shard"], "seq", "shard_cnt").select("seq", "shard", "shard_cnt")
 
 
 def sensor_and_shard_high_counts(
-    readings: DataFrame, buckets: Buckets, threshold: float = 20.0, shards: int = 4
+    readings: DataFrame, threshold: float = 20.0, shards: int = 4, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """For each reading above ``threshold``: running counts per sensor and per shard.
 
     Output: seq, id, key_cnt, shard_cnt.
     """
     df = with_shard(readings.select(*READING_COLS), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    df = prepare_scan(df, ["shard"], buckets)
-    df = running_count(df, ["shard"], "seq", "shard_cnt")
-    df = df.repartition("id", "_bucket")
+    df = prepare_scan(df, ["shard"], plan_buckets(df, "seq", rows_per_bucket, "shard"))
+    df = running_count(df, ["shard"], "seq", "shard_cnt").drop(BUCKET)
+    df = bucketed(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
     df = running_count(df, ["id"], "seq", "key_cnt")
     return df.select("seq", "id", "key_cnt", "shard_cnt")
 
@@ -141,7 +147,9 @@ def _tagged_union(readings: DataFrame, control: DataFrame, value: str) -> DataFr
     return r.unionByName(c)
 
 
-def danger_alerts(readings: DataFrame, thresholds: DataFrame, buckets: Buckets) -> DataFrame:
+def danger_alerts(
+    readings: DataFrame, thresholds: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
     """Readings whose Celsius value is strictly above the sensor's threshold in force at arrival.
 
     The threshold in force is the non-null threshold row of the same id with the
@@ -149,7 +157,8 @@ def danger_alerts(readings: DataFrame, thresholds: DataFrame, buckets: Buckets)
     threshold, label = 'danger'.
     """
     control = thresholds.filter(F.col("threshold").isNotNull())
-    df = prepare_scan(_tagged_union(readings, control, "thr"), ["id"], buckets, ["seq", "side"])
+    u = _tagged_union(readings, control, "thr")
+    df = prepare_scan(u, ["id"], plan_buckets(u, "seq", rows_per_bucket, "id"), ["seq", "side"])
     df = last_value_so_far(df, ["id"], ["seq", "side"], "thr", "threshold")
     return (
         df.filter((F.col("side") == 1) & F.col("threshold").isNotNull())
@@ -159,7 +168,9 @@ def danger_alerts(readings: DataFrame, thresholds: DataFrame, buckets: Buckets)
     )
 
 
-def rule_jump_alerts(readings: DataFrame, rules: DataFrame, buckets: Buckets) -> DataFrame:
+def rule_jump_alerts(
+    readings: DataFrame, rules: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
     """Per-sensor jumps above the rule in force, taken from a rule change log.
 
     The rule in force is the latest non-null rule row at or before the reading
@@ -168,7 +179,8 @@ def rule_jump_alerts(readings: DataFrame, rules: DataFrame, buckets: Buckets) ->
     reading only seeds it. Output: seq, id, ts_ms, temperature, diff, rule.
     """
     control = rules.filter(F.col("threshold").isNotNull())
-    df = prepare_scan(_tagged_union(readings, control, "rule_row"), ["id"], buckets, ["seq", "side"])
+    u = _tagged_union(readings, control, "rule_row")
+    df = prepare_scan(u, ["id"], plan_buckets(u, "seq", rows_per_bucket, "id"), ["seq", "side"])
     df = last_value_so_far(df, ["id"], ["seq", "side"], "rule_row", "rule")
     df = df.filter(F.col("side") == 1)
     df = previous_row(df, ["id"], "seq", ["temperature"], "prev")
@@ -182,7 +194,7 @@ def rule_jump_alerts(readings: DataFrame, rules: DataFrame, buckets: Buckets) ->
 
 
 def late_rows(
-    readings: DataFrame, buckets: Buckets, size_ms: int = 30_000, delay_ms: int = 5_000
+    readings: DataFrame, size_ms: int = 30_000, delay_ms: int = 5_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Rows a tumbling-window count with a bounded-disorder watermark drops as late.
 
@@ -190,7 +202,8 @@ def late_rows(
     a row is late when its window ends at or before M - ``delay_ms``.
     Output: seq, id, ts_ms, start_ms, watermark_ms.
     """
-    df = prepare_scan(readings.select(*READING_COLS), [], buckets)
+    df = readings.select(*READING_COLS)
+    df = prepare_scan(df, [], plan_buckets(df, "seq", rows_per_bucket))
     df = running_max_before(df, [], "seq", "ts_ms", "max_before")
     start = epoch_window_start("ts_ms", size_ms)
     wm = F.col("max_before") - F.lit(delay_ms)

@@ -72,7 +72,7 @@ def asof_join(
         F.struct(*[F.col(c) for c in cols]).alias("_v"),
     )
     u = f.unionByName(v)
-    buckets = plan_buckets(u, "_t", rows_per_bucket)
+    buckets = plan_buckets(u, "_t", rows_per_bucket, key)
     df = bucketed(u, [key], buckets)
     df = last_value_so_far(df, [key], ["_t", "_side", "_vo"], "_v", "_asof")
     return df.filter((F.col("_side") == 1) & F.col("_asof").isNotNull()).select(

@@ -9,10 +9,9 @@ table with one row per non-empty (key, bucket). Every scan below is associative
 (previous row, next row, running count, running max, last non-null value), so
 the stitched result equals the single-partition window exactly.
 
-The bucket width comes from the order column's range and the table's size so
-that a bucket holds about ``rows_per_bucket`` rows summed over all keys, and so
-no single (key, bucket) partition exceeds that. The boundary table has at most
-one row per (key, bucket), a small fraction of the input.
+Only keys that hold many rows are split (see :func:`plan_buckets`); each
+other key is a single group, as in a plain window. The boundary table has one
+row per (key, bucket), so it stays small whatever the number of keys.
 """
 
 from __future__ import annotations
@@ -33,32 +32,76 @@ def _as_list(x: str | Sequence[str] | None) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
+# Keys are looked for among about this many sampled rows.
+SAMPLE_ROWS = 500_000
+# More hot keys than this and every key is split instead of listing them.
+MAX_HOT_KEYS = 10_000
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """How an order column is cut into ranges: ``bucket = value - pmod(value, width)``."""
+    """How rows are cut into (key, bucket) groups.
+
+    Hot keys are split into ranges of the order column,
+    ``bucket = value - pmod(value, width)``; every other key is one group
+    (bucket 0). With ``key=None`` every key is split.
+    """
 
     column: str
     width: int
+    key: str | None = None
+    hot: tuple = ()
 
     def expr(self) -> Column:
         c = F.col(self.column)
-        return c - F.pmod(c, F.lit(self.width).cast("bigint"))
-
-
-def plan_buckets(df: DataFrame, column: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
-    """Choose a bucket width for ``column`` from one aggregate over the table.
-
-    Only three numbers reach the driver (minimum, maximum, count). With
-    ``spark.sql.parquet.aggregatePushdown`` they are read from file footers when
-    the column comes straight from a Parquet scan.
+        ranged = c - F.pmod(c, F.lit(self.width).cast("bigint"))
+        if self.key is None:
+            return ranged
+        if not self.hot:
+            return F.lit(0).cast("bigint")
+        return F.when(F.col(self.key).isin(list(self.hot)), ranged).otherwise(F.lit(0).cast("bigint"))
+
+    def whole_key(self) -> Column:
+        """True for rows whose key is a single group (not split into buckets)."""
+        if self.key is None:
+            return F.lit(False)
+        if not self.hot:
+            return F.lit(True)
+        return ~F.col(self.key).isin(list(self.hot))
+
+
+def plan_buckets(
+    df: DataFrame,
+    column: str = "seq",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    key: str | None = None,
+) -> Buckets:
+    """Choose how to split ``df`` for ordered scans keyed by ``key`` (None: a single global order).
+
+    The bucket width makes a bucket hold about ``rows_per_bucket`` rows over
+    the whole table, so even a key holding every row is split into groups of
+    that size. Keys estimated from a sample of about ``SAMPLE_ROWS`` rows to
+    hold more than half of ``rows_per_bucket`` are split that way; every
+    other key stays one group, which keeps the boundary tables tiny. The
+    sample only steers the layout: results are exact for any choice. Only a
+    few numbers and the bounded list of hot keys reach the driver.
     """
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
-        return Buckets(column, 1)
+        return Buckets(column, 1, key)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     pieces = max(1, -(-n // max(1, rows_per_bucket)))
     width = max(1, -(-(hi - lo + 1) // pieces))
-    return Buckets(column, width)
+    if key is None:
+        return Buckets(column, width)
+    if n <= rows_per_bucket // 2:
+        return Buckets(column, width, key)
+    frac = min(1.0, SAMPLE_ROWS / n)
+    sampled = df.select(key).sample(False, frac, seed=17) if frac < 1.0 else df.select(key)
+    hot = sampled.groupBy(key).count().filter(F.col("count") >= F.lit(max(1.0, rows_per_bucket / 2 * frac)))
+    if hot.count() > MAX_HOT_KEYS:
+        return Buckets(column, width)
+    return Buckets(column, width, key, tuple(r[0] for r in hot.collect()))
 
 
 def _order_key(order: list[str]) -> Column:

@@ -6,15 +6,17 @@ not associative (truncation, floating-point rounding), so it cannot be split
 into partial results and merged. It is however monotone in the previous state
 and halves any difference between two states.
 
-Phase 1 cuts each key into seq buckets (``tempest.operators.ordered``) and folds
-every bucket in parallel twice, starting from the lowest and the highest state
-any reading could leave behind (the table's minimum and maximum). The true
-state is always between the two runs, so once they meet - typically after a
-few dozen rows - every later output of the bucket is exact whatever came
-before. Phase 2 takes, per key, only the rows before that point plus the final
-state of each bucket that converged, and walks them in order from the key's
-first reading. Its input is about (buckets per key) x (rows to converge); a
-key's full history reaches phase 2 only if its buckets never converge.
+Phase 1 folds every (key, bucket) group in parallel (``tempest.operators.ordered``
+splits only keys with many rows). A key that is one group is folded exactly
+from its first reading. A bucket of a split key is folded twice, starting from
+the lowest and the highest state any reading could leave behind (the table's
+minimum and maximum). The true state is always between the two runs, so once
+they meet - typically after a few dozen rows - every later output of the
+bucket is exact whatever came before. Phase 2 takes, per split key, only the
+rows before that point plus the final state of each bucket that converged,
+and walks them in order from the key's first reading. Its input is about
+(buckets of split keys) x (rows to converge); a key's full history reaches
+phase 2 only if its buckets never converge.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.functions import celsius
-from tempest.operators.ordered import BUCKET, Buckets, prepare_scan
+from tempest.operators.ordered import BUCKET, DEFAULT_ROWS_PER_BUCKET, Buckets, plan_buckets, prepare_scan
+from tempest.session import ship_to_executors
 
 PHASE1_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -39,6 +42,7 @@ PHASE1_SCHEMA = T.StructType([
     T.StructField("out_c", T.DoubleType()),
     T.StructField("resolved", T.BooleanType()),
     T.StructField("is_last", T.BooleanType()),
+    T.StructField("whole", T.BooleanType()),
 ])
 
 OUTPUT_SCHEMA = T.StructType([
@@ -67,13 +71,19 @@ def _phase1(bounds: tuple[int, int, float, float]):
         a_t, a_c, b_t, b_c, met = ts_lo, c_lo, ts_hi, c_hi, False
         for pdf in batches:
             ids, bks = pdf["id"].tolist(), pdf[BUCKET].tolist()
-            tss, cs = pdf["ts_ms"].tolist(), pdf["celsius"].tolist()
+            tss, cs, whole = pdf["ts_ms"].tolist(), pdf["celsius"].tolist(), pdf["whole"].tolist()
             n = len(ids)
             out_t, out_c, resolved = [0] * n, [0.0] * n, [False] * n
             for i in range(n):
                 k = (ids[i], bks[i])
                 if k != key:
                     key = k
+                    if whole[i]:
+                        # The group holds the whole key: its first reading passes through.
+                        a_t, a_c = b_t, b_c = tss[i], cs[i]
+                        met = True
+                        out_t[i], out_c[i], resolved[i] = a_t, a_c, True
+                        continue
                     a_t, a_c, b_t, b_c, met = ts_lo, c_lo, ts_hi, c_hi, False
                 a_t, a_c = smooth_step(a_t, a_c, tss[i], cs[i])
                 if not met:
@@ -101,19 +111,23 @@ def _phase2(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=OUTPUT_SCHEMA.names)
 
 
-def smooth(readings: DataFrame, buckets: Buckets) -> DataFrame:
+def smooth(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, buckets: Buckets | None = None) -> DataFrame:
     """Smoothed (ts_ms, celsius) for every valid reading: seq, id, ts_ms, celsius.
 
-    ``readings`` are valid readings (raw Fahrenheit); redelivered copies are dropped here.
+    ``readings`` are valid readings (raw Fahrenheit); redelivered copies are
+    dropped here. ``buckets`` overrides the planned split (for tests).
     """
-    df = prepare_scan(readings.select("seq", "id", "ts_ms", celsius("temperature").alias("celsius")), ["id"], buckets)
+    ship_to_executors(readings.sparkSession)
+    df = readings.select("seq", "id", "ts_ms", celsius("temperature").alias("celsius"))
+    buckets = buckets or plan_buckets(df, "seq", rows_per_bucket, "id")
+    df = prepare_scan(df, ["id"], buckets).withColumn("whole", buckets.whole_key())
     row = df.agg(F.min("ts_ms"), F.max("ts_ms"), F.min("celsius"), F.max("celsius")).first()
     if row is None or row[0] is None:
         return readings.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
     bounds = (int(row[0]), int(row[1]), float(row[2]), float(row[3]))
     w = Window.partitionBy("id", BUCKET).orderBy("seq")
     ordered = df.withColumn("is_last", F.lead("seq").over(w).isNull()).sortWithinPartitions("id", BUCKET, "seq")
-    phase1 = ordered.select("seq", "id", BUCKET, "ts_ms", "celsius", "is_last").mapInPandas(
+    phase1 = ordered.select("seq", "id", BUCKET, "ts_ms", "celsius", "is_last", "whole").mapInPandas(
         _phase1(bounds), PHASE1_SCHEMA
     )
     exact = phase1.filter("resolved").select(

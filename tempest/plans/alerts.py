@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tempest.functions import celsius, epoch_window_start
 from tempest.operators import alerts as ops
-from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Buckets, plan_buckets, prepare_scan, previous_row
+from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET, plan_buckets, prepare_scan, previous_row
 from tempest.plans.sensor_windows import VALID_READINGS_CTE
 from tempest.sources.readings import drop_redelivered, valid_readings
 from tempest.sources.tables import read_table
 
 
-def _readings_and_buckets(spark: SparkSession, base: str, rows_per_bucket: int) -> tuple[DataFrame, Buckets]:
-    raw = read_table(spark, base, "readings")
-    return valid_readings(raw), plan_buckets(raw.select("seq"), "seq", rows_per_bucket)
+def _readings(spark: SparkSession, base: str) -> DataFrame:
+    return valid_readings(read_table(spark, base, "readings"))
 
 
 def sensor_jump_alerts(
@@ -23,8 +22,8 @@ def sensor_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings differing from the same sensor's previous reading by more than 5 °F; the first compares with 0.0."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.jump_alerts(readings, buckets, threshold, initial, key="id").select("seq", "id", "temperature", "diff")
+    readings = _readings(spark, base)
+    return ops.jump_alerts(readings, threshold, initial, "id", rows_per_bucket).select("seq", "id", "temperature", "diff")
 
 
 SENSOR_JUMP_ALERTS_SQL = f"""
@@ -41,8 +40,8 @@ def global_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings differing by more than 5 °F from the previous reading of any sensor, in global arrival order."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.jump_alerts(readings, buckets, threshold, initial, key=None).select("seq", "id", "temperature", "diff")
+    readings = _readings(spark, base)
+    return ops.jump_alerts(readings, threshold, initial, None, rows_per_bucket).select("seq", "id", "temperature", "diff")
 
 
 GLOBAL_JUMP_ALERTS_SQL = f"""
@@ -59,8 +58,8 @@ def expiring_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per-sensor jumps above 1.5 °F where a previous reading older than 1,000 ms is forgotten."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.expiring_jump_alerts(readings, buckets, threshold, ttl_ms).select("seq", "id", "temperature", "diff")
+    readings = _readings(spark, base)
+    return ops.expiring_jump_alerts(readings, threshold, ttl_ms, rows_per_bucket).select("seq", "id", "temperature", "diff")
 
 
 EXPIRING_JUMP_ALERTS_SQL = f"""
@@ -78,8 +77,8 @@ def idle_sensors(
     spark: SparkSession, base: str, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Each time a sensor falls silent for more than 1,000 ms, with the moment it counts as idle."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.idle_spells(readings, buckets, ttl_ms)
+    readings = _readings(spark, base)
+    return ops.idle_spells(readings, ttl_ms, rows_per_bucket)
 
 
 IDLE_SENSORS_SQL = f"""
@@ -101,8 +100,8 @@ def shard_high_counts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """For each reading above 50 °F: its shard (sensor number mod 8) and the running count in that shard."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.shard_high_counts(readings, buckets, threshold, shards)
+    readings = _readings(spark, base)
+    return ops.shard_high_counts(readings, threshold, shards, rows_per_bucket)
 
 
 SHARD_HIGH_COUNTS_SQL = f"""
@@ -118,8 +117,8 @@ def sensor_shard_high_counts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """For each reading above 20 °F: running counts of such readings for its sensor and its shard (mod 4)."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.sensor_and_shard_high_counts(readings, buckets, threshold, shards)
+    readings = _readings(spark, base)
+    return ops.sensor_and_shard_high_counts(readings, threshold, shards, rows_per_bucket)
 
 
 SENSOR_SHARD_HIGH_COUNTS_SQL = f"""
@@ -132,8 +131,8 @@ SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS key_cnt,
 
 
 def _danger(spark: SparkSession, base: str, rows_per_bucket: int) -> DataFrame:
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.danger_alerts(readings, read_table(spark, base, "thresholds"), buckets)
+    readings = _readings(spark, base)
+    return ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket)
 
 
 def danger_alerts(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -177,8 +176,8 @@ FROM danger GROUP BY 1, 2
 
 
 def _rule_alerts(spark: SparkSession, base: str, rows_per_bucket: int) -> DataFrame:
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), buckets)
+    readings = _readings(spark, base)
+    return ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket)
 
 
 def rule_jump_alerts(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -215,8 +214,9 @@ def sensor_daily_health(
     Jumps compare with the sensor's previous reading across day boundaries; a
     first reading never counts.
     """
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    df = prepare_scan(readings.select("seq", "id", "ts_ms", "temperature"), ["id"], buckets)
+    readings = _readings(spark, base)
+    df = readings.select("seq", "id", "ts_ms", "temperature")
+    df = prepare_scan(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
     df = previous_row(df, ["id"], "seq", ["temperature"], "prev")
     is_jump = F.col("prev").isNotNull() & (F.abs(F.col("temperature") - F.col("prev.temperature")) > F.lit(jump))
     c = celsius("temperature")
@@ -242,10 +242,10 @@ FROM s GROUP BY 1, 2
 
 def alerts_daily_summary(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per sensor and UTC day: counts of danger alerts, per-sensor jump alerts and rule-driven jump alerts."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    danger = ops.danger_alerts(readings, read_table(spark, base, "thresholds"), buckets)
-    jumps = ops.jump_alerts(readings, buckets, 5.0, 0.0, key="id")
-    rules = ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), buckets)
+    readings = _readings(spark, base)
+    danger = ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket)
+    jumps = ops.jump_alerts(readings, 5.0, 0.0, "id", rows_per_bucket)
+    rules = ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket)
     tagged = (
         danger.select("id", "ts_ms", F.lit("danger").alias("kind"))
         .unionByName(jumps.select("id", "ts_ms", F.lit("jumps").alias("kind")))
@@ -277,8 +277,8 @@ def late_row_drop(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings a 30-second window count with a 5-second watermark drops as late, in arrival order."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    return ops.late_rows(readings, buckets, size_ms, delay_ms)
+    readings = _readings(spark, base)
+    return ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket)
 
 
 LATE_ROWS_CTE = f"""{VALID_READINGS_CTE},
@@ -298,8 +298,8 @@ def late_rows_by_sensor(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per sensor: readings dropped as late by a 30-second window count with a 5-second watermark, and worst lag."""
-    readings, buckets = _readings_and_buckets(spark, base, rows_per_bucket)
-    late = ops.late_rows(readings, buckets, size_ms, delay_ms).groupBy("id").agg(
+    readings = _readings(spark, base)
+    late = ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket).groupBy("id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.max(F.col("watermark_ms") + F.lit(delay_ms) - F.col("ts_ms")).alias("max_lag_ms"),
     )

@@ -110,3 +110,19 @@ def approx_active_sensors(spark: SparkSession, base: str, size_ms: int = 3_600_0
 def approx_temperature_quantiles(spark: SparkSession, base: str, size_ms: int = 3_600_000) -> DataFrame:
     """Approximate median and 95th percentile of Celsius temperature per sensor per UTC hour."""
     return approx_quantiles_per_window(valid_readings(read_table(spark, base, "readings")), size_ms)
+
+
+# Exact counterparts of the two estimates, used to check their error bounds.
+EXACT_ACTIVE_SENSORS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS window_start_ms, count(DISTINCT id) AS sensors,
+       count(*) AS readings
+FROM valid GROUP BY 1
+"""
+
+EXACT_TEMPERATURE_RANKS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT id, ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS hour_start_ms,
+       list((temperature - 32) * (5::DOUBLE / 9::DOUBLE) ORDER BY (temperature - 32) * (5::DOUBLE / 9::DOUBLE)) AS vals
+FROM valid GROUP BY 1, 2
+"""

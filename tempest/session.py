@@ -50,3 +50,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers, once per application.
+
+    Operators that run pandas functions on executors (smoothing, stateful
+    streams) call this. The package folder is distributed with
+    ``SparkContext.addFile``; Python workers put the distributed-files folder
+    on their import path. Where the package is installed on every node already,
+    this only copies a few small files.
+    """
+    import os
+
+    import tempest
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    sc.addFile(os.path.dirname(os.path.abspath(tempest.__file__)), recursive=True)
+    _SHIPPED.add(app)

@@ -23,6 +23,7 @@ from tempest.operators.alerts import with_shard
 from tempest.plans.coded import to_events
 from tempest.sources.messages import decode_messages
 from tempest.sources.readings import invalid_reason, is_valid_reading, with_event_time
+from tempest.session import ship_to_executors
 from tempest.streaming import stateful
 from tempest.streaming.sources import drop_redelivered_stream
 from tempest.streaming.windows import LateRuleWindows
@@ -75,6 +76,7 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 def readings_for_state(stream: DataFrame) -> DataFrame:
     """Valid readings for the per-key state functions, which skip copies themselves."""
+    ship_to_executors(stream.sparkSession)
     return stream.filter(is_valid_reading()).select("seq", "id", "ts_ms", "temperature")
 
 

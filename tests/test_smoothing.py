@@ -45,6 +45,6 @@ def test_tiny_buckets_match_brute_force(spark):
         temp = rnd.choice([32.0, 50.0, 98.6, rnd.uniform(-40, 120)])
         rows.append((i * 3, key, ts, temp))
     df = spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, temperature double")
-    got = {r["seq"]: (r["id"], r["ts_ms"], r["celsius"]) for r in smooth(df, Buckets("seq", 9)).collect()}
+    got = {r["seq"]: (r["id"], r["ts_ms"], r["celsius"]) for r in smooth(df, buckets=Buckets("seq", 9, "id", ("a", "b"))).collect()}
     want = brute_force([(s, k, t, (f - 32) * (5.0 / 9.0)) for s, k, t, f in rows])
     assert got == want
