@@ -121,9 +121,11 @@ def sensor_and_shard_high_counts(
     Output: seq, id, key_cnt, shard_cnt.
     """
     df = with_shard(readings.select(*READING_COLS), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    df = prepare_scan(df, ["shard"], plan_buckets(df, "seq", rows_per_bucket, "shard"))
+    by_shard = plan_buckets(df, "seq", rows_per_bucket, "shard")
+    by_id = plan_buckets(df, "seq", rows_per_bucket, "id")
+    df = prepare_scan(df, ["shard"], by_shard)
     df = running_count(df, ["shard"], "seq", "shard_cnt").drop(BUCKET)
-    df = bucketed(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
+    df = bucketed(df, ["id"], by_id)
     df = running_count(df, ["id"], "seq", "key_cnt")
     return df.select("seq", "id", "key_cnt", "shard_cnt")
 

@@ -55,11 +55,16 @@ class Buckets:
     def expr(self) -> Column:
         c = F.col(self.column)
         ranged = c - F.pmod(c, F.lit(self.width).cast("bigint"))
+        # Bucket 0 for unsplit keys, written as an expression of the row rather
+        # than a literal: a literal would be folded away by the optimizer, and
+        # the (key, bucket) partitioning would no longer be recognised by the
+        # dedupe, window and join steps that share it.
+        zero = F.pmod(c, F.lit(1).cast("bigint"))
         if self.key is None:
             return ranged
         if not self.hot:
-            return F.lit(0).cast("bigint")
-        return F.when(F.col(self.key).isin(list(self.hot)), ranged).otherwise(F.lit(0).cast("bigint"))
+            return zero
+        return F.when(F.col(self.key).isin(list(self.hot)), ranged).otherwise(zero)
 
     def whole_key(self) -> Column:
         """True for rows whose key is a single group (not split into buckets)."""
@@ -108,9 +113,19 @@ def _order_key(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
 
 
-def bucketed(df: DataFrame, keys: Sequence[str], buckets: Buckets) -> DataFrame:
-    """Add the bucket column and hash-partition by (keys, bucket), the layout every scan here uses."""
-    return df.withColumn(BUCKET, buckets.expr()).repartition(*keys, BUCKET)
+def bucketed(
+    df: DataFrame, keys: Sequence[str], buckets: Buckets, partitions: int | None = None
+) -> DataFrame:
+    """Add the bucket column and hash-partition by (keys, bucket), the layout every scan here uses.
+
+    Without ``partitions`` adaptive execution may merge small partitions,
+    which suits JVM work. Stages that run Python per row pass an explicit
+    count so that the work stays spread over all task slots.
+    """
+    df = df.withColumn(BUCKET, buckets.expr())
+    if partitions:
+        return df.repartition(partitions, *keys, BUCKET)
+    return df.repartition(*keys, BUCKET)
 
 
 def dedupe_bucketed(df: DataFrame, keys: Sequence[str], order: str | Sequence[str] = "seq") -> DataFrame:
@@ -123,10 +138,14 @@ def dedupe_bucketed(df: DataFrame, keys: Sequence[str], order: str | Sequence[st
 
 
 def prepare_scan(
-    df: DataFrame, keys: Sequence[str], buckets: Buckets, order: str | Sequence[str] = "seq"
+    df: DataFrame,
+    keys: Sequence[str],
+    buckets: Buckets,
+    order: str | Sequence[str] = "seq",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Bucket, partition by (keys, bucket) and drop redelivered copies: the input every scan expects."""
-    return dedupe_bucketed(bucketed(df, _as_list(keys), buckets), keys, order)
+    return dedupe_bucketed(bucketed(df, _as_list(keys), buckets, partitions), keys, order)
 
 
 def _inner_window(keys: list[str], order: list[str]):

@@ -120,7 +120,8 @@ def smooth(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     ship_to_executors(readings.sparkSession)
     df = readings.select("seq", "id", "ts_ms", celsius("temperature").alias("celsius"))
     buckets = buckets or plan_buckets(df, "seq", rows_per_bucket, "id")
-    df = prepare_scan(df, ["id"], buckets).withColumn("whole", buckets.whole_key())
+    slots = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = prepare_scan(df, ["id"], buckets, partitions=slots).withColumn("whole", buckets.whole_key())
     row = df.agg(F.min("ts_ms"), F.max("ts_ms"), F.min("celsius"), F.max("celsius")).first()
     if row is None or row[0] is None:
         return readings.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
@@ -133,7 +134,8 @@ def smooth(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     exact = phase1.filter("resolved").select(
         "seq", "id", F.col("out_ts").alias("ts_ms"), F.col("out_c").alias("celsius")
     )
-    prefixes = phase1.filter(~F.col("resolved") | F.col("is_last"))
+    # Keys folded whole are exact already; only split keys need the second phase.
+    prefixes = phase1.filter(~F.col("whole") & (~F.col("resolved") | F.col("is_last")))
     return exact.unionByName(prefixes.groupBy("id").applyInPandas(_phase2, OUTPUT_SCHEMA))
 
 
