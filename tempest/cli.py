@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tempest.operators.rules import merge_rule_changes
+from tempest.operators.rules import merge_rule_changes, upsert_thresholds
 from tempest.operators.windows import window_average, window_count
 from tempest.plans.coded import run_coded_events as run_coded_events_batch
 from tempest.plans.orders import run_revenue_by_customer
@@ -53,6 +53,11 @@ def _merge_rules(spark: SparkSession, a) -> None:
     print(f"rules table {a.table} at version {version}")
 
 
+def _upsert_thresholds(spark: SparkSession, a) -> None:
+    version = upsert_thresholds(spark, a.table, read_path(spark, a.changes, "thresholds"))
+    print(f"threshold table {a.table} at version {version}")
+
+
 def _stream(spark: SparkSession, path: str, name: str, a):
     return table_stream(spark, path, name, a.max_files_per_trigger)
 
@@ -138,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         ("--country", {"default": "FRANCE"}), ("--output", req))
     job("merge-rules", _merge_rules, "Merge a batch of jump-rule changes into a stored rules table",
         ("--changes", req), ("--table", req))
+    job("upsert-thresholds", _upsert_thresholds, "Upsert threshold rows into a stored current-threshold table",
+        ("--changes", req), ("--table", req))
     job("jump-alerts-stream", _jump_stream, "Per-sensor jump alerts on a readings stream",
         ("--input", req), ("--output", req), ("--checkpoint", req), ("--threshold", {"type": float, "default": 5.0}),
         ("--initial", {"type": float, "default": 0.0}), stream)
