@@ -75,6 +75,12 @@ class Buckets:
         return ~F.col(self.key).isin(list(self.hot))
 
 
+def bucket_width(lo: int, hi: int, n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Width of seq ranges holding about ``rows_per_bucket`` of ``n`` rows spread over [lo, hi]."""
+    pieces = max(1, -(-n // max(1, rows_per_bucket)))
+    return max(1, -(-(hi - lo + 1) // pieces))
+
+
 def plan_buckets(
     df: DataFrame,
     column: str = "seq",
@@ -95,8 +101,7 @@ def plan_buckets(
     if row is None or row["n"] == 0 or row["lo"] is None:
         return Buckets(column, 1, key)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    pieces = max(1, -(-n // max(1, rows_per_bucket)))
-    width = max(1, -(-(hi - lo + 1) // pieces))
+    width = bucket_width(lo, hi, n, rows_per_bucket)
     if key is None:
         return Buckets(column, width)
     if n <= rows_per_bucket // 2:
