@@ -8,6 +8,8 @@ from tempest.functions.columns import (
     parse_coded_line,
     sensor_number,
     tags_for,
+    utc_day,
+    utc_timestamp,
 )
 
 __all__ = [
@@ -17,4 +19,6 @@ __all__ = [
     "parse_coded_line",
     "sensor_number",
     "tags_for",
+    "utc_day",
+    "utc_timestamp",
 ]

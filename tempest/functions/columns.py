@@ -74,3 +74,17 @@ def parse_coded_line(line: str | Column = "line") -> Column:
         F.when(good, F.get(fields, 0)).alias("code"),
         F.when(good, ts).alias("ts_ms"),
     )
+
+
+DAY_MS = 86_400_000
+
+
+def utc_day(ts_ms: str | Column = "ts_ms") -> Column:
+    """UTC calendar date of an epoch-millisecond time, whatever the session time zone."""
+    t = _col(ts_ms)
+    return F.date_from_unix_date(((t - F.pmod(t, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
+
+
+def utc_timestamp(text: str | Column) -> Column:
+    """Zone-less timestamp text read as UTC (null when it is not a valid timestamp)."""
+    return F.concat(_col(text), F.lit("Z")).try_cast("timestamp")

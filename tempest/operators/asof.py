@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tempest.functions import utc_timestamp
 from tempest.operators.ordered import (
     BUCKET,
     DEFAULT_ROWS_PER_BUCKET,
@@ -87,11 +88,15 @@ def _struct_type(df: DataFrame, cols: Sequence[str]) -> T.StructType:
 def snapshot(versions: DataFrame, key: str, version_time: str, version_order: str, at=None) -> DataFrame:
     """Per key, the version valid at time ``at`` (all versions when ``at`` is None).
 
+    ``at`` is a timestamp, or zone-less text read as UTC.
+
     The valid version is the one with the largest ``version_time`` at or before
     ``at``, ties broken by the larger ``version_order``. Keys whose first version
     is later give no row.
     """
-    v = versions if at is None else versions.filter(F.col(version_time) <= F.lit(at).cast("timestamp"))
+    if isinstance(at, str):
+        at = utc_timestamp(F.lit(at))
+    v = versions if at is None else versions.filter(F.col(version_time) <= F.lit(at))
     others = [c for c in v.columns if c != key]
     pick = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(F.col(version_time), F.col(version_order)))
     return v.groupBy(key).agg(pick.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.functions import celsius, epoch_window_start
+from tempest.functions import celsius, epoch_window_start, utc_day
 from tempest.operators import alerts as ops
 from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET, plan_buckets, prepare_scan, previous_row
 from tempest.plans.sensor_windows import VALID_READINGS_CTE
@@ -203,7 +203,7 @@ SELECT seq, id, temperature, diff, rule FROM rule_alerts
 
 
 def _day(ts_ms: str = "ts_ms"):
-    return F.to_date(F.timestamp_millis(F.col(ts_ms)))
+    return utc_day(ts_ms)
 
 
 def sensor_daily_health(

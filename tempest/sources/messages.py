@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempest.functions import utc_timestamp
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 JSON_SPACE = " \t\n\r"
@@ -57,7 +59,7 @@ def decode_messages(records: DataFrame, payload: str = "payload") -> DataFrame:
 
     t, t_kind, t_present = _field(vv, "timestamp")
     t_text = F.try_variant_get(vv, "$.timestamp", "string")
-    rowtime = F.when((t_kind == "STRING") & t_text.rlike(TIMESTAMP_TEXT), t_text.try_cast("timestamp"))
+    rowtime = F.when((t_kind == "STRING") & t_text.rlike(TIMESTAMP_TEXT), utc_timestamp(t_text))
 
     df = df.select(
         *[c for c in records.columns if c != payload],

@@ -49,3 +49,19 @@ def test_line_grammar(spark):
            for r in df.select("seq", parse_coded_line("line").alias("p")).collect()}
     for i, (line, want) in enumerate(lines):
         assert got[i] == want, (line, got[i], want)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from compare import assert_same
+
+    from tempest.plans import alerts, messages, orders
+
+    folder = os.path.join(data_root, "odd")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for fn, sql in [(alerts.sensor_daily_health, alerts.SENSOR_DAILY_HEALTH_SQL),
+                        (messages.message_table, messages.MESSAGE_TABLE_SQL),
+                        (orders.rates_snapshot, orders.RATES_SNAPSHOT_SQL)]:
+            assert_same(fn(spark, folder), folder, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
