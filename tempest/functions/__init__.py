@@ -2,6 +2,7 @@
 whole-stage code generation."""
 
 from tempest.functions.columns import (
+    FAHRENHEIT_TO_CELSIUS,
     celsius,
     digits_to_int,
     epoch_window_start,
@@ -13,6 +14,7 @@ from tempest.functions.columns import (
 )
 
 __all__ = [
+    "FAHRENHEIT_TO_CELSIUS",
     "celsius",
     "digits_to_int",
     "epoch_window_start",
