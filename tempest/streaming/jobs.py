@@ -29,6 +29,7 @@ from tempest.streaming.sources import drop_redelivered_stream
 from tempest.streaming.windows import LateRuleWindows
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # ---------------------------------------------------------------- runners
@@ -128,10 +129,19 @@ def shard_high_counts_stream(readings: DataFrame, threshold: float = 50.0, shard
 
 
 def key_and_shard_counts_stream(readings: DataFrame, threshold: float = 20.0, shards: int = 4) -> DataFrame:
-    """Running per-sensor and per-shard counts of readings above ``threshold`` in one operator keyed by shard."""
+    """Running per-sensor and per-shard counts of readings above ``threshold`` in one operator keyed by shard.
+
+    Uses RocksDB-backed state (set for queries started from this session) so
+    the per-sensor map state can grow beyond executor memory.
+    """
+    spark = readings.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     df = with_shard(readings_for_state(readings), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    return df.select("seq", "id", "shard").groupBy("shard").applyInPandasWithState(
-        stateful.key_and_shard_count_fn, stateful.KEY_SHARD_OUTPUT, stateful.KEY_SHARD_STATE, "append", NO_TIMEOUT
+    return df.select("seq", "id", "shard").groupBy("shard").transformWithStateInPandas(
+        statefulProcessor=stateful.KeyAndShardCounter(),
+        outputStructType=stateful.KEY_SHARD_OUTPUT,
+        outputMode="Append",
+        timeMode="None",
     )
 
 
