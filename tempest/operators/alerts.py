@@ -4,6 +4,8 @@ All operators take valid readings (see ``tempest.sources.readings``), may see
 redelivered copies, and use the bucketed scans of ``tempest.operators.ordered``
 so that neither a hot sensor nor a global order runs in a single task.
 Temperatures are compared in raw Fahrenheit with strict inequalities.
+``seq_stats`` (minimum, maximum and count of seq, e.g. from the unfiltered
+table's seq column) spares the bucket planning a pass over the filtered rows.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from tempest.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET,
     bucketed,
     last_value_so_far,
+    boundary_rows,
     next_row,
     plan_buckets,
     prepare_scan,
@@ -34,6 +37,7 @@ def jump_alerts(
     initial: float = 0.0,
     key: str | None = "id",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Readings that differ from the previous reading by more than ``threshold``.
 
@@ -44,8 +48,10 @@ def jump_alerts(
     """
     keys = [key] if key else []
     df = readings.select(*READING_COLS)
-    df = prepare_scan(df, keys, plan_buckets(df, "seq", rows_per_bucket, key))
-    df = previous_row(df, keys, "seq", ["temperature"], "prev")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, key, seq_stats)
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, keys, buckets)
+    df = previous_row(df, keys, "seq", ["temperature"], "prev", raw=raw)
     diff = F.abs(F.col("temperature") - F.coalesce(F.col("prev.temperature"), F.lit(float(initial))))
     return (
         df.withColumn("diff", diff)
@@ -55,7 +61,8 @@ def jump_alerts(
 
 
 def expiring_jump_alerts(
-    readings: DataFrame, threshold: float = 1.5, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    readings: DataFrame, threshold: float = 1.5, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Per-sensor jumps above ``threshold`` where the previous reading counts only within ``ttl_ms``.
 
@@ -64,8 +71,10 @@ def expiring_jump_alerts(
     temperature, diff.
     """
     df = readings.select(*READING_COLS)
-    df = prepare_scan(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
-    df = previous_row(df, ["id"], "seq", ["ts_ms", "temperature"], "prev")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, "id", seq_stats)
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, ["id"], buckets)
+    df = previous_row(df, ["id"], "seq", ["ts_ms", "temperature"], "prev", raw=raw)
     diff = F.abs(F.col("temperature") - F.col("prev.temperature"))
     fresh = F.col("prev").isNotNull() & ((F.col("ts_ms") - F.col("prev.ts_ms")) <= F.lit(ttl_ms))
     return (
@@ -75,14 +84,19 @@ def expiring_jump_alerts(
     )
 
 
-def idle_spells(readings: DataFrame, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def idle_spells(
+    readings: DataFrame, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
+) -> DataFrame:
     """Readings after which the sensor stays silent for more than ``ttl_ms`` (or for good).
 
     Output: id, last_seq, last_ts_ms, idle_at_ms = last_ts_ms + ttl_ms.
     """
     df = readings.select(*READING_COLS)
-    df = prepare_scan(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
-    df = next_row(df, ["id"], "seq", ["ts_ms"], "next")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, "id", seq_stats)
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, ["id"], buckets)
+    df = next_row(df, ["id"], "seq", ["ts_ms"], "next", raw=raw)
     idle = F.col("next").isNull() | ((F.col("next.ts_ms") - F.col("ts_ms")) > F.lit(ttl_ms))
     return df.filter(idle).select(
         "id",
@@ -102,31 +116,36 @@ def with_shard(readings: DataFrame, shards: int) -> DataFrame:
 
 
 def shard_high_counts(
-    readings: DataFrame, threshold: float = 50.0, shards: int = 8, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    readings: DataFrame, threshold: float = 50.0, shards: int = 8, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """For each reading above ``threshold``: its shard and running count in that shard.
 
     Output: seq, shard, shard_cnt.
     """
     df = with_shard(readings.select(*READING_COLS), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    df = prepare_scan(df, ["shard"], plan_buckets(df, "seq", rows_per_bucket, "shard"))
-    return running_count(df, ["shard"], "seq", "shard_cnt").select("seq", "shard", "shard_cnt")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, "shard", seq_stats)
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, ["shard"], buckets)
+    return running_count(df, ["shard"], "seq", "shard_cnt", raw=raw).select("seq", "shard", "shard_cnt")
 
 
 def sensor_and_shard_high_counts(
-    readings: DataFrame, threshold: float = 20.0, shards: int = 4, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    readings: DataFrame, threshold: float = 20.0, shards: int = 4, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """For each reading above ``threshold``: running counts per sensor and per shard.
 
     Output: seq, id, key_cnt, shard_cnt.
     """
     df = with_shard(readings.select(*READING_COLS), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    by_shard = plan_buckets(df, "seq", rows_per_bucket, "shard")
-    by_id = plan_buckets(df, "seq", rows_per_bucket, "id")
-    df = prepare_scan(df, ["shard"], by_shard)
-    df = running_count(df, ["shard"], "seq", "shard_cnt").drop(BUCKET)
+    by_shard = plan_buckets(df, "seq", rows_per_bucket, "shard", seq_stats)
+    by_id = plan_buckets(df, "seq", rows_per_bucket, "id", seq_stats)
+    kept = df
+    df = prepare_scan(kept, ["shard"], by_shard)
+    df = running_count(df, ["shard"], "seq", "shard_cnt", raw=boundary_rows(kept, by_shard)).drop(BUCKET)
     df = bucketed(df, ["id"], by_id)
-    df = running_count(df, ["id"], "seq", "key_cnt")
+    df = running_count(df, ["id"], "seq", "key_cnt", raw=boundary_rows(kept, by_id))
     return df.select("seq", "id", "key_cnt", "shard_cnt")
 
 
@@ -150,7 +169,8 @@ def _tagged_union(readings: DataFrame, control: DataFrame, value: str) -> DataFr
 
 
 def danger_alerts(
-    readings: DataFrame, thresholds: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    readings: DataFrame, thresholds: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Readings whose Celsius value is strictly above the sensor's threshold in force at arrival.
 
@@ -160,8 +180,10 @@ def danger_alerts(
     """
     control = thresholds.filter(F.col("threshold").isNotNull())
     u = _tagged_union(readings, control, "thr")
-    df = prepare_scan(u, ["id"], plan_buckets(u, "seq", rows_per_bucket, "id"), ["seq", "side"])
-    df = last_value_so_far(df, ["id"], ["seq", "side"], "thr", "threshold")
+    buckets = plan_buckets(u, "seq", rows_per_bucket, "id", seq_stats)
+    raw = boundary_rows(u, buckets)
+    df = prepare_scan(u, ["id"], buckets, ["seq", "side"])
+    df = last_value_so_far(df, ["id"], ["seq", "side"], "thr", "threshold", raw=raw)
     return (
         df.filter((F.col("side") == 1) & F.col("threshold").isNotNull())
         .withColumn("celsius", celsius("temperature"))
@@ -171,7 +193,8 @@ def danger_alerts(
 
 
 def rule_jump_alerts(
-    readings: DataFrame, rules: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    readings: DataFrame, rules: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Per-sensor jumps above the rule in force, taken from a rule change log.
 
@@ -182,10 +205,12 @@ def rule_jump_alerts(
     """
     control = rules.filter(F.col("threshold").isNotNull())
     u = _tagged_union(readings, control, "rule_row")
-    df = prepare_scan(u, ["id"], plan_buckets(u, "seq", rows_per_bucket, "id"), ["seq", "side"])
-    df = last_value_so_far(df, ["id"], ["seq", "side"], "rule_row", "rule")
+    buckets = plan_buckets(u, "seq", rows_per_bucket, "id", seq_stats)
+    raw = boundary_rows(u, buckets)
+    df = prepare_scan(u, ["id"], buckets, ["seq", "side"])
+    df = last_value_so_far(df, ["id"], ["seq", "side"], "rule_row", "rule", raw=raw)
     df = df.filter(F.col("side") == 1)
-    df = previous_row(df, ["id"], "seq", ["temperature"], "prev")
+    df = previous_row(df, ["id"], "seq", ["temperature"], "prev", raw=raw.filter(F.col("side") == 1))
     diff = F.abs(F.col("temperature") - F.col("prev.temperature"))
     active = F.col("rule").isNotNull() & (F.col("rule") != F.lit(0.0)) & F.col("prev").isNotNull()
     return (
@@ -196,7 +221,8 @@ def rule_jump_alerts(
 
 
 def late_rows(
-    readings: DataFrame, size_ms: int = 30_000, delay_ms: int = 5_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    readings: DataFrame, size_ms: int = 30_000, delay_ms: int = 5_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Rows a tumbling-window count with a bounded-disorder watermark drops as late.
 
@@ -205,8 +231,10 @@ def late_rows(
     Output: seq, id, ts_ms, start_ms, watermark_ms.
     """
     df = readings.select(*READING_COLS)
-    df = prepare_scan(df, [], plan_buckets(df, "seq", rows_per_bucket))
-    df = running_max_before(df, [], "seq", "ts_ms", "max_before")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, None, seq_stats)
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, [], buckets)
+    df = running_max_before(df, [], "seq", "ts_ms", "max_before", raw=raw)
     start = epoch_window_start("ts_ms", size_ms)
     wm = F.col("max_before") - F.lit(delay_ms)
     return (

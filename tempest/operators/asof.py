@@ -15,6 +15,7 @@ from tempest.operators.ordered import (
     bucketed,
     last_value_so_far,
     plan_buckets,
+    boundary_rows,
 )
 
 # Versions tables up to this many rows are broadcast to every task.
@@ -75,7 +76,7 @@ def asof_join(
     u = f.unionByName(v)
     buckets = plan_buckets(u, "_t", rows_per_bucket, key)
     df = bucketed(u, [key], buckets)
-    df = last_value_so_far(df, [key], ["_t", "_side", "_vo"], "_v", "_asof")
+    df = last_value_so_far(df, [key], ["_t", "_side", "_vo"], "_v", "_asof", raw=boundary_rows(u, buckets))
     return df.filter((F.col("_side") == 1) & F.col("_asof").isNotNull()).select(
         *fact_cols, *[F.col(f"_asof.{c}").alias(c) for c in cols]
     ).drop(BUCKET)

@@ -81,11 +81,31 @@ def bucket_width(lo: int, hi: int, n: int, rows_per_bucket: int = DEFAULT_ROWS_P
     return max(1, -(-(hi - lo + 1) // pieces))
 
 
+def column_stats(df: DataFrame, column: str = "seq") -> tuple[int, int, int] | None:
+    """(minimum, maximum, non-null count) of ``column``, or None when it has no values.
+
+    Computed on a one-column projection, so a Parquet scan reads only that column.
+    """
+    row = df.select(column).agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
+    if row is None or not row["n"]:
+        return None
+    return int(row["lo"]), int(row["hi"]), int(row["n"])
+
+
+def merge_stats(*stats: tuple[int, int, int] | None) -> tuple[int, int, int] | None:
+    """Statistics of the union of several inputs."""
+    known = [s for s in stats if s is not None]
+    if not known:
+        return None
+    return min(s[0] for s in known), max(s[1] for s in known), sum(s[2] for s in known)
+
+
 def plan_buckets(
     df: DataFrame,
     column: str = "seq",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     key: str | None = None,
+    stats: tuple[int, int, int] | None = None,
 ) -> Buckets:
     """Choose how to split ``df`` for ordered scans keyed by ``key`` (None: a single global order).
 
@@ -96,11 +116,15 @@ def plan_buckets(
     other key stays one group, which keeps the boundary tables tiny. The
     sample only steers the layout: results are exact for any choice. Only a
     few numbers and the bounded list of hot keys reach the driver.
+
+    ``stats`` (minimum, maximum, count of ``column``) may come from a cheaper
+    source such as the unfiltered table's order column; a superset range and
+    a larger count only make buckets a little wider.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    stats = stats or column_stats(df, column)
+    if stats is None:
         return Buckets(column, 1, key)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    lo, hi, n = stats
     width = bucket_width(lo, hi, n, rows_per_bucket)
     if key is None:
         return Buckets(column, width)
@@ -118,6 +142,29 @@ def _order_key(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
 
 
+def with_bucket(df: DataFrame, buckets: Buckets) -> DataFrame:
+    """Add the bucket column without moving rows."""
+    return df.withColumn(BUCKET, buckets.expr())
+
+
+def boundary_rows(df: DataFrame, buckets: Buckets) -> DataFrame:
+    """The rows the boundary tables need, for the ``raw`` argument of the scans below.
+
+    Only split keys need boundaries: a key that is one group is complete in
+    its own window. The rows keep their place (no shuffle) and the boundary
+    tables are aggregated from them map-side - copies of a row do not change a
+    last, first, largest or in-force value - so the boundary branch shuffles
+    one row per (key, bucket) and task instead of the whole input. With no
+    split keys the filter is false and the optimizer drops the branch and its join.
+    """
+    rows = with_bucket(df, buckets)
+    if buckets.key is None:
+        return rows
+    if not buckets.hot:
+        return rows.filter(F.lit(False))
+    return rows.filter(F.col(buckets.key).isin(list(buckets.hot)))
+
+
 def bucketed(
     df: DataFrame, keys: Sequence[str], buckets: Buckets, partitions: int | None = None
 ) -> DataFrame:
@@ -127,7 +174,7 @@ def bucketed(
     which suits JVM work. Stages that run Python per row pass an explicit
     count so that the work stays spread over all task slots.
     """
-    df = df.withColumn(BUCKET, buckets.expr())
+    df = with_bucket(df, buckets)
     if partitions:
         return df.repartition(partitions, *keys, BUCKET)
     return df.repartition(*keys, BUCKET)
@@ -163,7 +210,8 @@ def _bucket_window(keys: list[str]):
 
 
 def previous_row(
-    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], cols: Sequence[str], name: str = "prev"
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], cols: Sequence[str], name: str = "prev",
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add struct column ``name`` holding ``cols`` of the previous row in ``order`` within ``keys``.
 
@@ -172,7 +220,7 @@ def previous_row(
     keys, order = _as_list(keys), _as_list(order)
     rec = F.struct(*[F.col(c) for c in cols])
     local = df.withColumn(name, F.lag(rec).over(_inner_window(keys, order)))
-    last = df.groupBy(*keys, BUCKET).agg(F.max_by(rec, _order_key(order)).alias("_last"))
+    last = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(F.max_by(rec, _order_key(order)).alias("_last"))
     carry = last.select(*keys, BUCKET, F.lag("_last").over(_bucket_window(keys)).alias("_carry"))
     return (
         local.join(carry, [*keys, BUCKET], "left")
@@ -182,13 +230,14 @@ def previous_row(
 
 
 def next_row(
-    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], cols: Sequence[str], name: str = "next"
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], cols: Sequence[str], name: str = "next",
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add struct column ``name`` holding ``cols`` of the next row in ``order`` within ``keys``."""
     keys, order = _as_list(keys), _as_list(order)
     rec = F.struct(*[F.col(c) for c in cols])
     local = df.withColumn(name, F.lead(rec).over(_inner_window(keys, order)))
-    first = df.groupBy(*keys, BUCKET).agg(F.min_by(rec, _order_key(order)).alias("_first"))
+    first = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(F.min_by(rec, _order_key(order)).alias("_first"))
     carry = first.select(*keys, BUCKET, F.lead("_first").over(_bucket_window(keys)).alias("_carry"))
     return (
         local.join(carry, [*keys, BUCKET], "left")
@@ -197,11 +246,20 @@ def next_row(
     )
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, the 1-based position of each row in ``order`` within ``keys``."""
+def running_count(
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], name: str, raw: DataFrame | None = None
+) -> DataFrame:
+    """Add ``name``, the 1-based position of each row in ``order`` within ``keys``.
+
+    With ``raw`` the bucket sizes are exact distinct counts of ``order`` over
+    the un-deduplicated rows, which shuffles only the key, bucket and order columns.
+    """
     keys, order = _as_list(keys), _as_list(order)
     local = df.withColumn(name, F.row_number().over(_inner_window(keys, order)).cast("bigint"))
-    sizes = df.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    if raw is None:
+        sizes = df.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        sizes = raw.groupBy(*keys, BUCKET).agg(F.count_distinct(*[F.col(c) for c in order]).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
     carry = sizes.select(
         *keys,
@@ -210,19 +268,20 @@ def running_count(df: DataFrame, keys: Sequence[str], order: str | Sequence[str]
     )
     return (
         local.join(carry, [*keys, BUCKET], "left")
-        .withColumn(name, (F.col(name) + F.col("_off")).cast("bigint"))
+        .withColumn(name, (F.col(name) + F.coalesce(F.col("_off"), F.lit(0))).cast("bigint"))
         .drop("_off")
     )
 
 
 def running_max_before(
-    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], col: str, name: str
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], col: str, name: str,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``, the largest ``col`` over earlier rows in ``order`` within ``keys`` (null for the first)."""
     keys, order = _as_list(keys), _as_list(order)
     w = _inner_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn(name, F.max(col).over(w))
-    tops = df.groupBy(*keys, BUCKET).agg(F.max(col).alias("_top"))
+    tops = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(F.max(col).alias("_top"))
     before = (Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -235,7 +294,8 @@ def running_max_before(
 
 
 def last_value_so_far(
-    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], col: str, name: str
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], col: str, name: str,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``, the last non-null ``col`` at or before each row in ``order`` within ``keys``.
 
@@ -247,7 +307,7 @@ def last_value_so_far(
     local = df.withColumn(name, F.last(col, ignorenulls=True).over(w))
     # One row per (key, bucket) present in ``df``, holding the bucket's last
     # non-null value or null; max_by skips rows whose ordering value is null.
-    lasts = df.groupBy(*keys, BUCKET).agg(
+    lasts = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(
         F.max_by(F.col(col), F.when(F.col(col).isNotNull(), _order_key(order))).alias("_last")
     )
     before = (Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)).rowsBetween(

@@ -111,7 +111,12 @@ def _phase2(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=OUTPUT_SCHEMA.names)
 
 
-def smooth(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, buckets: Buckets | None = None) -> DataFrame:
+def smooth(
+    readings: DataFrame,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
+    seq_stats: tuple[int, int, int] | None = None,
+) -> DataFrame:
     """Smoothed (ts_ms, celsius) for every valid reading: seq, id, ts_ms, celsius.
 
     ``readings`` are valid readings (raw Fahrenheit); redelivered copies are
@@ -119,7 +124,7 @@ def smooth(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     """
     ship_to_executors(readings.sparkSession)
     df = readings.select("seq", "id", "ts_ms", celsius("temperature").alias("celsius"))
-    buckets = buckets or plan_buckets(df, "seq", rows_per_bucket, "id")
+    buckets = buckets or plan_buckets(df, "seq", rows_per_bucket, "id", seq_stats)
     slots = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df = prepare_scan(df, ["id"], buckets, partitions=slots).withColumn("whole", buckets.whole_key())
     row = df.agg(F.min("ts_ms"), F.max("ts_ms"), F.min("celsius"), F.max("celsius")).first()

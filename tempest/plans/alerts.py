@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from tempest.functions import celsius, epoch_window_start, utc_day
 from tempest.operators import alerts as ops
-from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET, plan_buckets, prepare_scan, previous_row
+from tempest.operators.ordered import (
+    DEFAULT_ROWS_PER_BUCKET,
+    column_stats,
+    merge_stats,
+    plan_buckets,
+    prepare_scan,
+    previous_row,
+    boundary_rows,
+)
 from tempest.plans.sensor_windows import VALID_READINGS_CTE
 from tempest.sources.readings import drop_redelivered, valid_readings
 from tempest.sources.tables import read_table
 
 
-def _readings(spark: SparkSession, base: str) -> DataFrame:
-    return valid_readings(read_table(spark, base, "readings"))
+def _readings(spark: SparkSession, base: str, *others: str) -> tuple[DataFrame, tuple[int, int, int] | None]:
+    """Valid readings and the seq statistics of the readings (and ``others``) tables.
+
+    The statistics come from the raw tables' seq columns, which costs a
+    one-column scan instead of a pass over the filtered rows.
+    """
+    raw = read_table(spark, base, "readings")
+    stats = merge_stats(column_stats(raw), *[column_stats(read_table(spark, base, t)) for t in others])
+    return valid_readings(raw), stats
 
 
 def sensor_jump_alerts(
@@ -22,8 +37,8 @@ def sensor_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings differing from the same sensor's previous reading by more than 5 °F; the first compares with 0.0."""
-    readings = _readings(spark, base)
-    return ops.jump_alerts(readings, threshold, initial, "id", rows_per_bucket).select("seq", "id", "temperature", "diff")
+    readings, stats = _readings(spark, base)
+    return ops.jump_alerts(readings, threshold, initial, "id", rows_per_bucket, stats).select("seq", "id", "temperature", "diff")
 
 
 SENSOR_JUMP_ALERTS_SQL = f"""
@@ -40,8 +55,8 @@ def global_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings differing by more than 5 °F from the previous reading of any sensor, in global arrival order."""
-    readings = _readings(spark, base)
-    return ops.jump_alerts(readings, threshold, initial, None, rows_per_bucket).select("seq", "id", "temperature", "diff")
+    readings, stats = _readings(spark, base)
+    return ops.jump_alerts(readings, threshold, initial, None, rows_per_bucket, stats).select("seq", "id", "temperature", "diff")
 
 
 GLOBAL_JUMP_ALERTS_SQL = f"""
@@ -58,8 +73,8 @@ def expiring_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per-sensor jumps above 1.5 °F where a previous reading older than 1,000 ms is forgotten."""
-    readings = _readings(spark, base)
-    return ops.expiring_jump_alerts(readings, threshold, ttl_ms, rows_per_bucket).select("seq", "id", "temperature", "diff")
+    readings, stats = _readings(spark, base)
+    return ops.expiring_jump_alerts(readings, threshold, ttl_ms, rows_per_bucket, stats).select("seq", "id", "temperature", "diff")
 
 
 EXPIRING_JUMP_ALERTS_SQL = f"""
@@ -77,8 +92,8 @@ def idle_sensors(
     spark: SparkSession, base: str, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Each time a sensor falls silent for more than 1,000 ms, with the moment it counts as idle."""
-    readings = _readings(spark, base)
-    return ops.idle_spells(readings, ttl_ms, rows_per_bucket)
+    readings, stats = _readings(spark, base)
+    return ops.idle_spells(readings, ttl_ms, rows_per_bucket, stats)
 
 
 IDLE_SENSORS_SQL = f"""
@@ -100,8 +115,8 @@ def shard_high_counts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """For each reading above 50 °F: its shard (sensor number mod 8) and the running count in that shard."""
-    readings = _readings(spark, base)
-    return ops.shard_high_counts(readings, threshold, shards, rows_per_bucket)
+    readings, stats = _readings(spark, base)
+    return ops.shard_high_counts(readings, threshold, shards, rows_per_bucket, stats)
 
 
 SHARD_HIGH_COUNTS_SQL = f"""
@@ -117,8 +132,8 @@ def sensor_shard_high_counts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """For each reading above 20 °F: running counts of such readings for its sensor and its shard (mod 4)."""
-    readings = _readings(spark, base)
-    return ops.sensor_and_shard_high_counts(readings, threshold, shards, rows_per_bucket)
+    readings, stats = _readings(spark, base)
+    return ops.sensor_and_shard_high_counts(readings, threshold, shards, rows_per_bucket, stats)
 
 
 SENSOR_SHARD_HIGH_COUNTS_SQL = f"""
@@ -131,8 +146,8 @@ SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS key_cnt,
 
 
 def _danger(spark: SparkSession, base: str, rows_per_bucket: int) -> DataFrame:
-    readings = _readings(spark, base)
-    return ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket)
+    readings, stats = _readings(spark, base, "thresholds")
+    return ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket, stats)
 
 
 def danger_alerts(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -176,8 +191,8 @@ FROM danger GROUP BY 1, 2
 
 
 def _rule_alerts(spark: SparkSession, base: str, rows_per_bucket: int) -> DataFrame:
-    readings = _readings(spark, base)
-    return ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket)
+    readings, stats = _readings(spark, base, "jump_rules")
+    return ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket, stats)
 
 
 def rule_jump_alerts(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -214,10 +229,12 @@ def sensor_daily_health(
     Jumps compare with the sensor's previous reading across day boundaries; a
     first reading never counts.
     """
-    readings = _readings(spark, base)
+    readings, stats = _readings(spark, base)
     df = readings.select("seq", "id", "ts_ms", "temperature")
-    df = prepare_scan(df, ["id"], plan_buckets(df, "seq", rows_per_bucket, "id"))
-    df = previous_row(df, ["id"], "seq", ["temperature"], "prev")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, "id", stats)
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, ["id"], buckets)
+    df = previous_row(df, ["id"], "seq", ["temperature"], "prev", raw=raw)
     is_jump = F.col("prev").isNotNull() & (F.abs(F.col("temperature") - F.col("prev.temperature")) > F.lit(jump))
     c = celsius("temperature")
     return df.groupBy("id", _day().alias("day")).agg(
@@ -242,10 +259,10 @@ FROM s GROUP BY 1, 2
 
 def alerts_daily_summary(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per sensor and UTC day: counts of danger alerts, per-sensor jump alerts and rule-driven jump alerts."""
-    readings = _readings(spark, base)
-    danger = ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket)
-    jumps = ops.jump_alerts(readings, 5.0, 0.0, "id", rows_per_bucket)
-    rules = ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket)
+    readings, stats = _readings(spark, base, "thresholds", "jump_rules")
+    danger = ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket, stats)
+    jumps = ops.jump_alerts(readings, 5.0, 0.0, "id", rows_per_bucket, stats)
+    rules = ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket, stats)
     tagged = (
         danger.select("id", "ts_ms", F.lit("danger").alias("kind"))
         .unionByName(jumps.select("id", "ts_ms", F.lit("jumps").alias("kind")))
@@ -277,8 +294,8 @@ def late_row_drop(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings a 30-second window count with a 5-second watermark drops as late, in arrival order."""
-    readings = _readings(spark, base)
-    return ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket)
+    readings, stats = _readings(spark, base)
+    return ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket, stats)
 
 
 LATE_ROWS_CTE = f"""{VALID_READINGS_CTE},
@@ -298,8 +315,8 @@ def late_rows_by_sensor(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per sensor: readings dropped as late by a 30-second window count with a 5-second watermark, and worst lag."""
-    readings = _readings(spark, base)
-    late = ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket).groupBy("id").agg(
+    readings, stats = _readings(spark, base)
+    late = ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket, stats).groupBy("id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.max(F.col("watermark_ms") + F.lit(delay_ms) - F.col("ts_ms")).alias("max_lag_ms"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET
+from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET, column_stats
 from tempest.operators.smoothing import last_smoothed, smooth
 from tempest.plans.sensor_windows import VALID_READINGS_CTE
 from tempest.sources.readings import valid_readings
@@ -13,7 +13,8 @@ from tempest.sources.tables import read_table
 
 def smoothed_readings(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per-sensor smoothing (alpha 0.5) of Celsius readings and their timestamps, one output per reading."""
-    return smooth(valid_readings(read_table(spark, base, "readings")), rows_per_bucket)
+    raw = read_table(spark, base, "readings")
+    return smooth(valid_readings(raw), rows_per_bucket, seq_stats=column_stats(raw))
 
 
 def smoothed_last_value(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
