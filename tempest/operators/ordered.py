@@ -220,7 +220,11 @@ def previous_row(
     keys, order = _as_list(keys), _as_list(order)
     rec = F.struct(*[F.col(c) for c in cols])
     local = df.withColumn(name, F.lag(rec).over(_inner_window(keys, order)))
-    last = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(F.max_by(rec, _order_key(order)).alias("_last"))
+    # One max_by per column keeps the partial aggregate in fixed-width hash buffers.
+    last = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(
+        *[F.max_by(F.col(c), _order_key(order)).alias(c) for c in cols]
+    )
+    last = last.select(*keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_last"))
     carry = last.select(*keys, BUCKET, F.lag("_last").over(_bucket_window(keys)).alias("_carry"))
     return (
         local.join(carry, [*keys, BUCKET], "left")
@@ -237,7 +241,10 @@ def next_row(
     keys, order = _as_list(keys), _as_list(order)
     rec = F.struct(*[F.col(c) for c in cols])
     local = df.withColumn(name, F.lead(rec).over(_inner_window(keys, order)))
-    first = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(F.min_by(rec, _order_key(order)).alias("_first"))
+    first = (df if raw is None else raw).groupBy(*keys, BUCKET).agg(
+        *[F.min_by(F.col(c), _order_key(order)).alias(c) for c in cols]
+    )
+    first = first.select(*keys, BUCKET, F.struct(*[F.col(c) for c in cols]).alias("_first"))
     carry = first.select(*keys, BUCKET, F.lead("_first").over(_bucket_window(keys)).alias("_carry"))
     return (
         local.join(carry, [*keys, BUCKET], "left")

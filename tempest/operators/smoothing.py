@@ -133,14 +133,17 @@ def smooth(
     bounds = (int(row[0]), int(row[1]), float(row[2]), float(row[3]))
     w = Window.partitionBy("id", BUCKET).orderBy("seq")
     ordered = df.withColumn("is_last", F.lead("seq").over(w).isNull()).sortWithinPartitions("id", BUCKET, "seq")
-    phase1 = ordered.select("seq", "id", BUCKET, "ts_ms", "celsius", "is_last", "whole").mapInPandas(
-        _phase1(bounds), PHASE1_SCHEMA
-    )
+    cols = ["seq", "id", BUCKET, "ts_ms", "celsius", "is_last", "whole"]
+    phase1 = ordered.select(*cols).mapInPandas(_phase1(bounds), PHASE1_SCHEMA)
     exact = phase1.filter("resolved").select(
         "seq", "id", F.col("out_ts").alias("ts_ms"), F.col("out_c").alias("celsius")
     )
-    # Keys folded whole are exact already; only split keys need the second phase.
-    prefixes = phase1.filter(~F.col("whole") & (~F.col("resolved") | F.col("is_last")))
+    if buckets.key is not None and not buckets.hot:
+        # No key is split: every group starts at its key's first reading and is exact.
+        return exact
+    # Only split keys need the second phase; fold just their groups again to get the prefixes.
+    split = ordered.filter(~F.col("whole")).select(*cols).mapInPandas(_phase1(bounds), PHASE1_SCHEMA)
+    prefixes = split.filter(~F.col("resolved") | F.col("is_last"))
     return exact.unionByName(prefixes.groupBy("id").applyInPandas(_phase2, OUTPUT_SCHEMA))
 
 
