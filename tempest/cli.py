@@ -25,13 +25,13 @@ from tempest.streaming.sources import table_stream, topic_stream
 
 
 def _window_averages(spark: SparkSession, a) -> None:
-    window_average(valid_readings(read_path(spark, a.input, "readings")), a.size_ms).write.mode("overwrite").parquet(
+    window_average(valid_readings(read_path(spark, a.input, "readings")), a.size_ms).write.parquet(
         a.output
     )
 
 
 def _window_counts(spark: SparkSession, a) -> None:
-    window_count(valid_readings(read_path(spark, a.input, "readings")), a.size_ms).write.mode("overwrite").parquet(
+    window_count(valid_readings(read_path(spark, a.input, "readings")), a.size_ms).write.parquet(
         a.output
     )
 
@@ -45,7 +45,7 @@ def _coded_events(spark: SparkSession, a) -> None:
 
 
 def _revenue(spark: SparkSession, a) -> None:
-    run_revenue_by_customer(spark, a.catalog, a.database, a.table, a.country).write.mode("overwrite").parquet(a.output)
+    run_revenue_by_customer(spark, a.catalog, a.database, a.table, a.country).write.parquet(a.output)
 
 
 def _merge_rules(spark: SparkSession, a) -> None:

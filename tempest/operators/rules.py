@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tempest.session import write_once
+
 RULES_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("threshold", T.DoubleType()),
@@ -83,7 +85,7 @@ def merge_changes(
     if delete_value is not None:
         folded = folded.filter(F.col("threshold") != F.lit(delete_value))
     new_version = version + 1
-    folded.write.mode("overwrite").parquet(f"{table_path}/snapshot_{new_version:08d}")
+    write_once(folded, f"{table_path}/snapshot_{new_version:08d}")
     spark.createDataFrame(
         [(new_version, int(top) if high is None else max(int(top), int(high)))], "version int, high_seq bigint"
     ).coalesce(1).write.mode("append").parquet(f"{table_path}/_log")

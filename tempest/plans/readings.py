@@ -28,8 +28,8 @@ SELECT seq, id, ts_ms, temperature, arrival_time, epoch_ms(ts_ms) AS event_time
 def run_conform_readings(spark: SparkSession, input_path: str, clean_path: str, quarantine_path: str) -> None:
     """Job: read raw readings with the declared schema, write the clean table and the quarantine."""
     clean, quarantine = conform_readings(read_path(spark, input_path, "readings"))
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    quarantine.write.parquet(quarantine_path)
 
 
 def sensor_numbers(spark: SparkSession, base: str) -> DataFrame:
@@ -70,4 +70,4 @@ def run_route_tagged(
     """Job: write one output per requested tag set, e.g. ``{"/out/cold": ["cold"]}``."""
     tagged = tagged_readings(spark, base, cutoff)
     for path, tags in outputs.items():
-        select_tags(tagged, tags).write.mode("overwrite").parquet(path)
+        select_tags(tagged, tags).write.parquet(path)

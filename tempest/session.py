@@ -74,3 +74,21 @@ def ship_to_executors(spark: SparkSession) -> None:
         return
     sc.addFile(os.path.dirname(os.path.abspath(tempest.__file__)), recursive=True)
     _SHIPPED.add(app)
+
+
+def write_once(df, path: str) -> None:
+    """Write ``df`` as Parquet to ``path`` unless a committed copy is there already.
+
+    Used for outputs keyed by a micro-batch id or a table version, which a
+    retry may write again: a committed copy (``_SUCCESS`` present) is kept,
+    otherwise the rows are appended to whatever an aborted attempt left, which
+    the commit protocol leaves without data files. Nothing is deleted.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        df.sparkSession.read.text(f"{path}/_SUCCESS")
+        return
+    except AnalysisException:
+        pass
+    df.write.mode("append").parquet(path)

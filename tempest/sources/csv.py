@@ -39,7 +39,7 @@ def read_readings_csv_stream(spark: SparkSession, path: str, max_files_per_trigg
 def write_readings_csv(df: DataFrame, path: str) -> None:
     """Write readings in the layout :func:`read_readings_csv` expects."""
     (
-        df.write.mode("overwrite")
+        df.write
         .options(**{k: v for k, v in READINGS_CSV_OPTIONS.items() if k not in ("mode", "emptyValue")})
         .option("quoteAll", "false")
         .csv(path)

@@ -24,4 +24,4 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def write_text_lines(df: DataFrame, path: str, column: str = "value") -> None:
     """Write one string column as UTF-8 text files, one line per row."""
-    df.select(column).write.mode("overwrite").option("lineSep", "\n").text(path)
+    df.select(column).write.option("lineSep", "\n").text(path)

@@ -5,7 +5,8 @@ available (``availableNow``) and return the finished query; run again with
 the same checkpoint after more input arrives and they resume where they
 stopped, without losing or repeating output. Sinks are either Spark's file
 sink (exactly once through its commit log) or ``foreachBatch`` writers that
-overwrite one folder per micro-batch id, which is idempotent on retry.
+write one folder per micro-batch id once, so a retried micro-batch keeps the
+committed copy.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tempest.operators.alerts import with_shard
 from tempest.plans.coded import to_events
 from tempest.sources.messages import decode_messages
 from tempest.sources.readings import invalid_reason, is_valid_reading, with_event_time
-from tempest.session import ship_to_executors
+from tempest.session import ship_to_executors, write_once
 from tempest.streaming import stateful
 from tempest.streaming.sources import drop_redelivered_stream
 from tempest.streaming.windows import LateRuleWindows
@@ -64,10 +65,10 @@ def run_batches(
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler writing each micro-batch to ``path/batch=<id>``, overwritten on retry."""
+    """A ``foreachBatch`` handler writing each micro-batch to ``path/batch=<id>`` once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_once(batch, f"{path}/batch={batch_id}")
 
     return write
 
@@ -191,9 +192,9 @@ def run_readings_ingest(
         batch = batch.persist()
         try:
             clean = with_event_time(batch.filter(is_valid_reading()).dropDuplicates(["seq"]))
-            clean.write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
+            write_once(clean, f"{clean_path}/batch={batch_id}")
             bad = batch.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            write_once(bad, f"{quarantine_path}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -237,7 +238,7 @@ def run_coded_events(lines: DataFrame, output_path: str, quarantine_path: str, c
                 out = out.join(before, "seq", "left_anti")
             except AnalysisException:
                 pass
-        out.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+        write_once(out, f"{output_path}/batch={batch_id}")
 
     q = run_batches(events, handle, checkpoint_path)
     bad = drop_redelivered_stream(malformed_lines_stream(lines), ["seq"])
