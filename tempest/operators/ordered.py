@@ -181,10 +181,11 @@ def bucketed(
 
 
 def dedupe_bucketed(df: DataFrame, keys: Sequence[str], order: str | Sequence[str] = "seq") -> DataFrame:
-    """Drop redelivered copies (same ``order`` values) inside the (keys, bucket) partitioning.
+    """Drop redelivered copies (same ``order`` values) of rows carrying the bucket column.
 
-    Copies share every column, so grouping on (keys, bucket, order) keeps one of
-    each while reusing the partitioning the scans need: no extra shuffle.
+    Copies share every column, so grouping on (keys, bucket, order) keeps one
+    of each; the partial aggregate runs before the shuffle, so copies collapse
+    inside each input task.
     """
     return df.dropDuplicates([*_as_list(keys), BUCKET, *_as_list(order)])
 
@@ -196,8 +197,16 @@ def prepare_scan(
     order: str | Sequence[str] = "seq",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Bucket, partition by (keys, bucket) and drop redelivered copies: the input every scan expects."""
-    return dedupe_bucketed(bucketed(df, _as_list(keys), buckets, partitions), keys, order)
+    """Bucket, drop redelivered copies, then partition by (keys, bucket): the input every scan expects.
+
+    Copies are removed before rows move to their (key, bucket) partition, so a
+    row with very many copies never concentrates them in one task.
+    """
+    keys = _as_list(keys)
+    deduped = dedupe_bucketed(with_bucket(df, buckets), keys, order)
+    if partitions:
+        return deduped.repartition(partitions, *keys, BUCKET)
+    return deduped.repartition(*keys, BUCKET)
 
 
 def _inner_window(keys: list[str], order: list[str]):

@@ -18,8 +18,8 @@ def window_average(
     """Mean of ``value`` (default Celsius) per key and epoch-aligned tumbling window.
 
     Output: key, end_ms (window end, the stamp of the result), avg_celsius, cnt.
-    Redelivered rows are removed inside the same shuffle that groups the windows,
-    and a hot key is spread over many (key, window) partitions.
+    Redelivered copies collapse map-side before any shuffle, and a hot key is
+    spread over many (key, window) groups.
     """
     value = celsius() if value is None else value
     df = readings.select(

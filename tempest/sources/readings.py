@@ -38,13 +38,13 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 def drop_redelivered(df: DataFrame, partition_keys: list[str] | None = None, order: str = "seq") -> DataFrame:
     """Keep one row per ``order`` value. Redelivered rows are exact copies, so any copy will do.
 
-    When the caller groups or windows by ``partition_keys`` next, deduplicating
-    within that hash partitioning lets both steps share one shuffle: grouping on
-    (keys, seq) is satisfied by a partitioning on the keys alone.
+    The deduplication is an aggregate, so Spark collapses copies inside each
+    input task before the shuffle: even if one row's copies were a large
+    share of the table, only one copy per task crosses the network.
+    ``partition_keys`` (columns the caller groups by next) join the grouping
+    keys; copies share them, so the result is the same.
     """
-    if partition_keys:
-        return df.repartition(*partition_keys).dropDuplicates([*partition_keys, order])
-    return df.dropDuplicates([order])
+    return df.dropDuplicates([*(partition_keys or []), order])
 
 
 def with_event_time(df: DataFrame, ts_col: str = "ts_ms", name: str = "event_time") -> DataFrame:

@@ -37,8 +37,10 @@ def test_reading_scans_push_filters_and_prune_columns(spark, data_root):
     assert "arrival_time" not in text
 
 
-def test_ordered_scan_shuffles_the_readings_once(spark, data_root):
-    """Dedupe, window and stitching share the (id, bucket) partitioning of the main branch."""
+def test_ordered_scan_collapses_copies_before_shuffling(spark, data_root):
+    """The dedupe's partial aggregate sits below the first exchange; the window needs one more."""
     df = alerts.sensor_jump_alerts(spark, os.path.join(data_root, "sf0.001"))
     main = plan_text(df).split("BroadcastExchange")[0]
-    assert main.count("Exchange hashpartitioning") == 1, main
+    assert main.count("Exchange hashpartitioning") == 2, main
+    scan_side = main.split("Exchange hashpartitioning")[-1]
+    assert "partial_first" in scan_side and "FileScan parquet" in scan_side, main
