@@ -51,6 +51,8 @@ class Buckets:
     width: int
     key: str | None = None
     hot: tuple = ()
+    # True when some row has so many copies that they must collapse before the shuffle.
+    heavy_copies: bool = False
 
     def expr(self) -> Column:
         c = F.col(self.column)
@@ -126,16 +128,20 @@ def plan_buckets(
         return Buckets(column, 1, key)
     lo, hi, n = stats
     width = bucket_width(lo, hi, n, rows_per_bucket)
-    if key is None:
-        return Buckets(column, width)
     if n <= rows_per_bucket // 2:
+        # Too few rows for any key or any row's copies to need splitting.
         return Buckets(column, width, key)
     frac = min(1.0, SAMPLE_ROWS / n)
-    sampled = df.select(key).sample(False, frac, seed=17) if frac < 1.0 else df.select(key)
-    hot = sampled.groupBy(key).count().filter(F.col("count") >= F.lit(max(1.0, rows_per_bucket / 2 * frac)))
+    cols = [column] if key is None else [column, key]
+    sampled = df.select(*cols).sample(False, frac, seed=17) if frac < 1.0 else df.select(*cols)
+    floor = F.lit(max(1.0, rows_per_bucket / 2 * frac))
+    heavy = sampled.groupBy(column).count().filter(F.col("count") >= floor).count() > 0
+    if key is None:
+        return Buckets(column, width, heavy_copies=heavy)
+    hot = sampled.groupBy(key).count().filter(F.col("count") >= floor)
     if hot.count() > MAX_HOT_KEYS:
-        return Buckets(column, width)
-    return Buckets(column, width, key, tuple(r[0] for r in hot.collect()))
+        return Buckets(column, width, heavy_copies=heavy)
+    return Buckets(column, width, key, tuple(r[0] for r in hot.collect()), heavy)
 
 
 def _order_key(order: list[str]) -> Column:
@@ -184,8 +190,9 @@ def dedupe_bucketed(df: DataFrame, keys: Sequence[str], order: str | Sequence[st
     """Drop redelivered copies (same ``order`` values) of rows carrying the bucket column.
 
     Copies share every column, so grouping on (keys, bucket, order) keeps one
-    of each; the partial aggregate runs before the shuffle, so copies collapse
-    inside each input task.
+    of each. On rows already partitioned by (keys, bucket) this needs no
+    further shuffle; on unpartitioned rows the partial aggregate collapses
+    copies inside each input task before they move.
     """
     return df.dropDuplicates([*_as_list(keys), BUCKET, *_as_list(order)])
 
@@ -197,16 +204,21 @@ def prepare_scan(
     order: str | Sequence[str] = "seq",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Bucket, drop redelivered copies, then partition by (keys, bucket): the input every scan expects.
+    """Bucket, partition by (keys, bucket) and drop redelivered copies: the input every scan expects.
 
-    Copies are removed before rows move to their (key, bucket) partition, so a
-    row with very many copies never concentrates them in one task.
+    Normally the copies are dropped inside the (keys, bucket) partitioning, so
+    deduplication and the window share one shuffle. When the planning sample
+    found a row with very many copies, they are collapsed map-side first (the
+    dedupe's partial aggregate runs before any shuffle), at the price of a
+    second exchange.
     """
     keys = _as_list(keys)
-    deduped = dedupe_bucketed(with_bucket(df, buckets), keys, order)
-    if partitions:
-        return deduped.repartition(partitions, *keys, BUCKET)
-    return deduped.repartition(*keys, BUCKET)
+    if buckets.heavy_copies:
+        deduped = dedupe_bucketed(with_bucket(df, buckets), keys, order)
+        if partitions:
+            return deduped.repartition(partitions, *keys, BUCKET)
+        return deduped.repartition(*keys, BUCKET)
+    return dedupe_bucketed(bucketed(df, keys, buckets, partitions), keys, order)
 
 
 def _inner_window(keys: list[str], order: list[str]):
