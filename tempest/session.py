@@ -55,25 +55,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def package_zip() -> str:
+    """Zip this package into a new folder of the driver's and return the file's path."""
+    import tempfile
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    path = Path(tempfile.mkdtemp(prefix="tempest-package-")) / "tempest.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*")):
+            if file.is_file() and "__pycache__" not in file.parts:
+                archive.write(file, file.relative_to(package.parent))
+    return str(path)
+
+
 def ship_to_executors(spark: SparkSession) -> None:
     """Make this package importable in executors' Python workers, once per application.
 
-    Operators that run pandas functions on executors (smoothing, stateful
-    streams) call this. The package folder is distributed with
-    ``SparkContext.addFile``; Python workers put the distributed-files folder
-    on their import path. Where the package is installed on every node already,
-    this only copies a few small files.
+    Operators that run Python functions on executors call this. Spark serves
+    the zipped package from the driver, and workers import from it.
     """
-    import os
-
-    import tempest
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    sc.addFile(os.path.dirname(os.path.abspath(tempest.__file__)), recursive=True)
-    _SHIPPED.add(app)
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        context.addPyFile(package_zip())
+        _SHIPPED.add(context.applicationId)
 
 
 def write_once(df, path: str) -> None:
