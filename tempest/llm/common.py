@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,3 +66,24 @@ def add_running_total(df: DataFrame, group: str, order: Column, amount: Column,
         .withColumn(out, F.col(before) + F.coalesce(F.sum(f"{out}_amount").over(within), F.lit(0)))
         .drop(part, before, f"{out}_order", f"{out}_amount")
     )
+
+
+class Remembered(dict):
+    """What ``compute`` returned for recent texts, in two generations of at most ``limit`` entries each.
+
+    A full table becomes the older generation, from which texts return as they
+    are used, so frequent ones stay. Texts over 64 characters are computed anew.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], limit: int = 300_000):
+        super().__init__()
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, text: str) -> Any:
+        result = self.older[text] if text in self.older else self.compute(text)
+        if len(text) <= 64:
+            if len(self) >= self.limit:
+                self.older = dict(self)
+                self.clear()
+            self[text] = result
+        return result

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import mixing, sharding
+from tempest.llm import bpe, mixing, quality, sharding, toxicity
 from tempest.llm.common import checkpointed
 
 SHARDS = 24
@@ -35,3 +37,26 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     mixed = mixing.curriculum_positions(sized)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
+def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it compresses as prose of its length does."""
+    return quality.compression_verdicts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.encoding_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from four fifths of the labels."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        toxicity.in_test_fold().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
