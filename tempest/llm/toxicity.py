@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,10 +32,14 @@ SURPRISE = 30.0
 # Words looked at on each side of a term, and what a quoted term counts.
 WINDOW = 6
 QUOTED_SHARE = 0.2
-# Terms of fewer letters must be spelled right.
+# Terms of fewer letters must be spelled right, as must those whose near spellings are in more clean documents than this.
 FUZZY_LETTERS = 5
+FUZZY_CLEAN_SHARE = 0.001
+# What a misspelled term counts.
+FUZZY_SHARE = 0.7
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[^\W_]+")
 _OPENING = "\"'“„«‘‚‹»"
 _ends_quote = re.compile("[\"'”“»’›«][.,;:!?]*$").search
 
@@ -48,20 +52,22 @@ class FuzzyLexicon:
     can have led to.
     """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], exact_terms: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
-        self.depth, self.ends, self.opens = [0], [False], [False]
+        self.ends, self.opens, self.terms = [False], [False], {}
         for term in sorted(terms):
             node = 0
             for letter in term.removesuffix("*"):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.depth.append(self.depth[node] + 1)
                     self.ends.append(False)
                     self.opens.append(False)
                 node = self.children[node][letter]
             (self.opens if term.endswith("*") else self.ends)[node] = True
+            self.terms[node] = term
+        exact = {*exact_terms, *(term for term in self.terms.values() if len(term.rstrip("*")) < FUZZY_LETTERS)}
+        self.fuzzy = {node for node, term in self.terms.items() if term not in exact}
         self.start = self._closed({(0, 0)})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
 
@@ -84,8 +90,8 @@ class FuzzyLexicon:
                 after.add((node, 1))
         return self._closed(after)
 
-    def match(self, word: str) -> int | None:
-        """Edits (0 or 1) between the word and the nearest term, or None beyond one."""
+    def match(self, word: str) -> tuple[int, str] | None:
+        """Edits (0 or 1) between the word and the nearest term, and the term; None beyond one."""
         state = self.start
         for letter in word:
             key = (state, letter)
@@ -96,45 +102,45 @@ class FuzzyLexicon:
                 state = self.steps[key] = self._step(*key)
             if not state:
                 return None
-        found = [
-            edits
-            for node, edits in state
-            if (self.ends[node] or self.opens[node]) and (not edits or self.depth[node] >= FUZZY_LETTERS)
-        ]
+        found = [(edits, self.terms[node]) for node, edits in state if node in self.terms and (not edits or node in self.fuzzy)]
         return min(found, default=None)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, and the regression over the sums of a text; without terms every score is the intercept's."""
+    """Terms, those of them that must be spelled right, and the regression over the sums of a text."""
 
     terms: tuple[str, ...]
+    exact_terms: tuple[str, ...]
     coefficients: tuple[float, ...]
 
 
 class TextScorer:
     """Scores whole texts with a lexicon; remembers what frequent words matched."""
 
-    def __init__(self, terms: Iterable[str]):
-        self.lexicon = FuzzyLexicon(terms)
+    def __init__(self, terms: Iterable[str], exact_terms: Iterable[str] = ()):
+        self.lexicon = FuzzyLexicon(terms, exact_terms)
         self.found = Remembered(self._match)
 
-    def _match(self, run: str) -> int | None:
-        edits = [self.lexicon.match(word) for word in _LETTERS.findall(run.lower())]
-        return min((e for e in edits if e is not None), default=None)
+    def _match(self, run: str) -> tuple[int, str] | None:
+        found = map(self.lexicon.match, _WORDS.findall(run.lower()))
+        return min((hit for hit in found if hit is not None), default=None)
+
+    def misspelled(self, text: str) -> set[str]:
+        """Terms that the text holds with one edit."""
+        return {hit[1] for hit in map(self.found.__getitem__, text.split()) if hit and hit[0]}
 
     def sums(self, text: str) -> list[float]:
-        """What the regression reads: exact hits, misspelled hits, their share of all words, and 1."""
+        """What the regression reads: the sum of all hits, their share of all words, and 1."""
         runs = text.split()
-        hits = [(place, edits) for place, edits in enumerate(map(self.found.__getitem__, runs)) if edits is not None]
-        totals = [0.0, 0.0]
+        hits = [(place, hit[0]) for place, hit in enumerate(map(self.found.__getitem__, runs)) if hit]
+        total = 0.0
         for k, (place, edits) in enumerate(hits):
             before, after = runs[max(0, place - WINDOW) : place + 1], runs[place : place + WINDOW + 1]
             quoted = any(run[0] in _OPENING for run in before) and any(map(_ends_quote, after))
             near = sum(0 <= n < len(hits) and abs(hits[n][0] - place) <= WINDOW for n in (k - 1, k + 1))
-            totals[edits] += QUOTED_SHARE if quoted else 1 + near / 4
-        share = 100 * sum(totals) / max(len(runs), 1)
-        return [math.log1p(totals[0]), math.log1p(totals[1]), math.log1p(share), 1.0]
+            total += (FUZZY_SHARE if edits else 1) * (QUOTED_SHARE if quoted else 1 + near / 4)
+        return [math.log1p(total), math.log1p(100 * total / max(len(runs), 1)), 1.0]
 
 
 def _features(text: str) -> set[str]:
@@ -143,14 +149,14 @@ def _features(text: str) -> set[str]:
     return words | {f"{word[:size]}*" for word in words for size in range(3, min(len(word), 9))}
 
 
-def _count_features(sample: DataFrame, wanted: frozenset[str] | None) -> DataFrame:
-    """Documents of the sample that hold each feature (of ``wanted``, if given)."""
+def _count_features(sample: DataFrame, features: Callable[[str], set[str]]) -> DataFrame:
+    """Documents of the sample that have each of the ``features`` that the function finds in a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                seen.update(_features(text) if wanted is None else _features(text) & wanted)
+                seen.update(features(text))
         columns = [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["feature", "docs"])
 
@@ -158,6 +164,10 @@ def _count_features(sample: DataFrame, wanted: frozenset[str] | None) -> DataFra
     return counts.groupBy("feature").agg(F.sum("docs").alias("docs"))
 
 
+def _docs_by_feature(counts: DataFrame) -> dict[str, int]:
+    return {row["feature"]: row["docs"] for row in counts.collect()}
+
+
 def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> tuple[str, ...]:
     """Features far more common in toxic documents than chance allows, without those that another one covers."""
 
@@ -236,19 +246,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic, clean = sample.where("toxic = 1"), sample.where("toxic = 0")
     n_toxic, n_clean = toxic.count(), clean.count()
     least = max(4, n_toxic // 500)
-    hits = {r["feature"]: r["docs"] for r in _count_features(toxic, None).where(F.col("docs") >= least).collect()}
-    others = {r["feature"]: r["docs"] for r in _count_features(clean, frozenset(hits)).collect()} if hits else {}
-    terms = choose_terms(hits, others, n_toxic, n_clean)
+    hits = _docs_by_feature(_count_features(toxic, _features).where(F.col("docs") >= least))
+    wanted = frozenset(hits)
+    terms = choose_terms(hits, _docs_by_feature(_count_features(clean, lambda text: _features(text) & wanted)), n_toxic, n_clean)
     if not terms:
-        return ToxicityModel((), (0.0, 0.0, 0.0, -5.0))
-    rows = _sums(sample, terms, "toxic").toPandas()
+        return ToxicityModel((), (), (0.0, 0.0, -5.0))
+    near = _docs_by_feature(_count_features(clean, TextScorer(terms).misspelled))
+    exact = tuple(sorted(term for term, docs in near.items() if docs > FUZZY_CLEAN_SHARE * n_clean))
+    rows = _sums(sample, terms, exact, "toxic").toPandas()
     features = np.array(rows["sums"].tolist(), dtype=float)
-    return ToxicityModel(terms, tuple(fit_regression(features, rows["toxic"].to_numpy(float)).tolist()))
+    return ToxicityModel(terms, exact, tuple(fit_regression(features, rows["toxic"].to_numpy(float)).tolist()))
 
 
-def _sums(docs: DataFrame, terms: tuple[str, ...], key: str) -> DataFrame:
+def _sums(docs: DataFrame, terms: tuple[str, ...], exact_terms: tuple[str, ...], key: str) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = TextScorer(terms)
+        scorer = TextScorer(terms, exact_terms)
         for batch in batches:
             sums = [scorer.sums(text.as_py() or "") for text in batch.column("text")]
             columns = [batch.column(key), pa.array(sums, pa.list_(pa.float64()))]
@@ -265,4 +277,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     ship_to_executors(docs.sparkSession)
     total = sum((F.get("sums", F.lit(k)) * weight for k, weight in enumerate(model.coefficients)), F.lit(0.0))
-    return _sums(docs, model.terms, "doc_id").select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    return _sums(docs, model.terms, model.exact_terms, "doc_id").select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
