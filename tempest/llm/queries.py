@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import bpe, mixing, quality, sharding, toxicity
+from tempest.llm import bpe, lines, mixing, quality, secrets, sharding, toxicity
 from tempest.llm.common import checkpointed
 
 SHARDS = 24
@@ -60,3 +60,27 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return lines.remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, each distinct text scanned once."""
+    versions = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    found = secrets.findings_by_path(versions, secrets.scan_unseen(versions))
+    base = F.filter("spans", lambda span: span["rule"] < 3)
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda span: span["rule"] == number)).cast("long")
+
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.spans_text(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("spans")).alias("spans"),
+    )
