@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import bpe, lines, mixing, quality, secrets, sharding, toxicity
+from tempest.llm import bpe, lines, mixing, quality, secrets, sharding, similarity, toxicity
 from tempest.llm.common import checkpointed
 
 SHARDS = 24
@@ -84,3 +84,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(base).cast("binary"), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that links of 90% similar three-word runs connect."""
+    return similarity.similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90)
