@@ -182,10 +182,15 @@ def load_codec(path: str) -> BpeCodec:
     return BpeCodec(path)
 
 
+_ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+
+
 def _per_text(docs: DataFrame, tokenizer: str, columns: str, measure) -> DataFrame:
-    """``doc_id`` and what ``measure`` returns for each text."""
+    """The columns of ``docs`` without the text, and what ``measure`` returns for each text."""
     ship_to_executors(docs.sparkSession)
-    key = docs.schema["doc_id"].dataType.simpleString()
+    others = [field for field in docs.schema if field.name != "text"]
+    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in others)
+    added = {name: _ARROW_TYPES[kind] for name, kind in (column.split() for column in columns.split(", "))}
     name = os.path.basename(tokenizer)
     docs.sparkSession.sparkContext.addFile(tokenizer)
 
@@ -197,12 +202,11 @@ def _per_text(docs: DataFrame, tokenizer: str, columns: str, measure) -> DataFra
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 results = [measure(codec, text.as_py() or "") for text in batch.column("text")]
-                arrays = [pa.array(values) for values in zip(*results)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *arrays], names=["doc_id", *(c.split()[0] for c in columns.split(", "))]
-                )
+                arrays = [pa.array(values, kind) for values, kind in zip(zip(*results), added.values())]
+                names = [*(field.name for field in others), *added]
+                yield pa.RecordBatch.from_arrays([*(batch.column(field.name) for field in others), *arrays], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {key}, {columns}")
+    return docs.mapInArrow(apply, f"{kept}, {columns}")
 
 
 def _ids(codec: BpeCodec, text: str) -> tuple[int, pa.Array]:
@@ -225,7 +229,7 @@ def _round_trip(codec: BpeCodec, text: str) -> tuple[int, str, str]:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` of every whole text; a null text counts as empty and has no ids.
+    """``n_tokens`` and ``ids`` of every whole text in place of it; a null text counts as empty and has no ids.
 
     One row comes back for each row. ``tokenizer`` is a file that the driver
     can read; executors get it from there.
@@ -233,6 +237,11 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     return _per_text(docs, tokenizer, "n_tokens long, ids array<int>", _ids)
 
 
+def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``n_tokens`` of every whole text in place of it."""
+    return _per_text(docs, tokenizer, "n_tokens long", lambda codec, text: (sum(map(len, codec.encode(text))),))
+
+
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, and SHA-256 of the ids and of the text decoded from them, both made as streams."""
+    """``n_tokens``, and SHA-256 of the ids and of the text decoded from them, in place of every whole text."""
     return _per_text(docs, tokenizer, "n_tokens long, ids_sha256 string, decoded_sha256 string", _round_trip)

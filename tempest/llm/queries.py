@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import bpe, lines, mixing, quality, secrets, sharding, similarity, toxicity
-from tempest.llm.common import checkpointed
+from tempest.llm import bpe, embeddings, lines, mixing, quality, rollups, secrets, sharding, similarity, toxicity
+from tempest.llm.common import checkpointed, shared_folder
 
 SHARDS = 24
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file that the corpus is counted and encoded with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard among 24 equal ones, its slot there, and its shard if there were 25."""
     text = F.coalesce("text", F.lit(""))
@@ -46,15 +52,15 @@ def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encoding_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return bpe.encoding_digests(docs, default_tokenizer())
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learned from four fifths of the labels."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).select(
+    return toxicity.add_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id",
         toxicity.in_test_fold().alias("held_out"),
         "score",
@@ -89,3 +95,19 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that links of 90% similar three-word runs connect."""
     return similarity.similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90)
+
+
+def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.95 or more; the first of each group is kept."""
+    found = embeddings.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after committing all documents as one batch."""
+    tokenizer = default_tokenizer()
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("source", "lang", "text")
+    counted = bpe.count_tokens(docs, tokenizer).withColumn("tokenizer_version", F.lit(os.path.basename(tokenizer)))
+    store = f"{shared_folder(spark)}/token-totals-{uuid.uuid4().hex}"
+    rollups.commit_batch(rollups.signed_changes(None, counted), store, batch=0)
+    return rollups.token_totals(spark, store)

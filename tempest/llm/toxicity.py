@@ -16,8 +16,9 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempest.llm.common import Remembered, checkpointed
@@ -223,7 +224,7 @@ def _one_of_each_copy(sample: DataFrame, rounds: int = 4) -> DataFrame:
     return keyed.select("text", "toxic")
 
 
-def in_test_fold() -> F.Column:
+def in_test_fold() -> Column:
     """Whether a document is held out of all learning: a fifth, by the CRC of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
@@ -253,28 +254,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel((), (), (0.0, 0.0, -5.0))
     near = _docs_by_feature(_count_features(clean, TextScorer(terms).misspelled))
     exact = tuple(sorted(term for term, docs in near.items() if docs > FUZZY_CLEAN_SHARE * n_clean))
-    rows = _sums(sample, terms, exact, "toxic").toPandas()
+    rows = sample.select("toxic", _sums(F.col("text"), terms, exact).alias("sums")).toPandas()
     features = np.array(rows["sums"].tolist(), dtype=float)
     return ToxicityModel(terms, exact, tuple(fit_regression(features, rows["toxic"].to_numpy(float)).tolist()))
 
 
-def _sums(docs: DataFrame, terms: tuple[str, ...], exact_terms: tuple[str, ...], key: str) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = TextScorer(terms, exact_terms)
-        for batch in batches:
-            sums = [scorer.sums(text.as_py() or "") for text in batch.column("text")]
-            columns = [batch.column(key), pa.array(sums, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "sums"])
+def _sums(text: Column, terms: tuple[str, ...], exact_terms: tuple[str, ...]) -> Column:
+    """The sums of :meth:`TextScorer.sums` for each text."""
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(score, f"{key} {kind}, sums array<double>")
+    @F.pandas_udf("array<double>")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = TextScorer(terms, exact_terms)
+        for batch in texts:
+            yield pd.Series([scorer.sums(text or "") for text in batch])
 
+    return score(text)
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability that each whole text is toxic; a null text counts as empty.
 
-    One row comes back for each row, equal ones included.
-    """
+def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``score``, the probability that each whole text is toxic; a null text counts as empty."""
     ship_to_executors(docs.sparkSession)
+    summed = docs.withColumn("sums", _sums(F.col("text"), model.terms, model.exact_terms))
     total = sum((F.get("sums", F.lit(k)) * weight for k, weight in enumerate(model.coefficients)), F.lit(0.0))
-    return _sums(docs, model.terms, model.exact_terms, "doc_id").select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    return summed.withColumn("score", 1 / (1 + F.exp(-total))).drop("sums")
