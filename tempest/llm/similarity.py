@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tempest.llm.common import checkpointed, lookup
 from tempest.llm.graph import connected_components
-from tempest.llm.words import window_hashes, word_hashes
+from tempest.llm.words import mix, window_hashes, word_hashes
 from tempest.session import ship_to_executors
 
 # Prefixes are lengthened by up to this many shingles. Verifying a candidate costs about as much as so many postings.
@@ -36,6 +36,13 @@ def _screened(size: int, percent: int) -> tuple[int, int]:
     return size - -(-size * percent // 100) + 1 + extra, 1 + extra
 
 
+def _set_key(shingles: np.ndarray) -> int | None:
+    """A 64-bit hash of a set; null for an empty one."""
+    if not len(shingles):
+        return None
+    return int(mix(mix(shingles ^ np.uint64(len(shingles))).sum(keepdims=True)).view(np.int64)[0])
+
+
 def _shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, size and hash of each document's set, and the prefix by hash order that screens it."""
 
@@ -49,7 +56,7 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 # A partner may be smaller, and then shares as few as its own screen asks.
                 _, need = _screened(-(-len(found) * percent // 100), percent)
                 sizes.append(len(found))
-                keys.append(window_hashes(found, len(found)).view(np.int64)[0] if len(found) else None)
+                keys.append(_set_key(found))
                 # Sets too small to differ by one shingle are similar only if equal.
                 prefixes.append(found[:length].view(np.int64) if len(found) * (100 - percent) >= percent else [])
                 needs.append(need)
@@ -70,8 +77,7 @@ def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             hashes, firsts = word_hashes(batch.column("text"), fold_case=True)
             found = [np.unique(window_hashes(hashes[a:b], words)) for a, b in zip(firsts[:-1], firsts[1:])]
-            keys = [int(window_hashes(f, len(f)).view(np.int64)[0]) if len(f) else None for f in found]
-            columns = [pa.array(keys, pa.int64()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))]
+            columns = [pa.array(map(_set_key, found), pa.int64()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("node"), *columns], names=["node", "own", "shingles"])
 
     # A row whose id another text shares can bring the wrong set, which its hash shows.
