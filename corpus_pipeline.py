@@ -17,20 +17,23 @@ from tempest.llm.common import lookup, shared_folder
 from tempest.llm.queries import default_tokenizer
 
 
+def _packed(docs: DataFrame, *names: str) -> DataFrame:
+    """The named columns next to the whole row as ``document``, so that no other column can clash with a new one."""
+    return docs.select(F.struct("*").alias("document"), *names)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.add_toxicity(docs, model).where("score < 0.5").drop("score")
+    return toxicity.add_toxicity(_packed(docs, "text"), model).where("score < 0.5").select("document.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has, and documents of which nothing else is left."""
-    rest = lines.remove_repeated_passages(docs)
-    return (
-        rest.where("removed_lines = 0 or text != ''")
-        .withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
-        .select(*docs.columns)
-    )
+    rest = lines.remove_repeated_passages(_packed(docs, "doc_id", "text")).where("removed_lines = 0 or text != ''")
+    edited = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    document = F.when(F.col("removed_lines") > 0, edited).otherwise(F.col("document"))
+    return rest.select(document.alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share of a changing mix, in training order; a document read twice has two rows."""
-    sized = docs.withColumn("size", mixing.word_count())
-    return mixing.in_training_order(mixing.curriculum_positions(sized)).select(*docs.columns)
+    sized = _packed(docs, "doc_id", "source", "text").withColumn("size", mixing.word_count()).drop("text")
+    return mixing.in_training_order(mixing.curriculum_positions(sized)).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
