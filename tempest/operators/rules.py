@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempest.session import write_once
+from tempest.session import read_if_there, write_once
 
 RULES_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -40,16 +39,9 @@ def active_rules(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes).filter(F.col("threshold") != F.lit(0.0))
 
 
-def _read_or_none(spark, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def read_rules_table(spark, table_path: str) -> DataFrame:
     """The current contents of a stored table written by :func:`merge_changes`."""
-    log = _read_or_none(spark, f"{table_path}/_log")
+    log = read_if_there(spark, f"{table_path}/_log")
     row = None if log is None else log.agg(F.max("version").alias("v")).first()
     if row is None or row["v"] is None:
         return spark.createDataFrame([], RULES_SCHEMA)
@@ -69,7 +61,7 @@ def merge_changes(
     folder and then appends one row to the log, so a failed merge leaves the
     previous version in place.
     """
-    log = _read_or_none(spark, f"{table_path}/_log")
+    log = read_if_there(spark, f"{table_path}/_log")
     state = None if log is None else log.orderBy(F.col("version").desc()).first()
     version = 0 if state is None else int(state["version"])
     high = None if state is None else state["high_seq"]

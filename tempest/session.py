@@ -82,6 +82,18 @@ def ship_to_executors(spark: SparkSession) -> None:
         _SHIPPED.add(context.applicationId)
 
 
+def read_if_there(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if there is none; any other error is raised."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_once(df, path: str) -> None:
     """Write ``df`` as Parquet to ``path`` unless a committed copy is there already.
 
@@ -95,6 +107,7 @@ def write_once(df, path: str) -> None:
     try:
         df.sparkSession.read.text(f"{path}/_SUCCESS")
         return
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     df.write.mode("append").parquet(path)

@@ -37,9 +37,12 @@ def decode_messages(records: DataFrame, payload: str = "payload") -> DataFrame:
     """
     text = F.col(payload)
     trimmed = F.trim(text, F.lit(JSON_SPACE))
-    v = F.try_parse_json(text)
+    # The parser stops at the end of the first value; as the only item of a list, the payload has to be one value.
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.try_variant_get(items, "$[0]", "variant")
     is_object = (
         v.isNotNull()
+        & F.try_variant_get(items, "$[1]", "variant").isNull()
         & F.schema_of_variant(v).startswith("OBJECT")
         & trimmed.startswith("{")
         & trimmed.endswith("}")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +23,7 @@ from tempest.operators.alerts import with_shard
 from tempest.plans.coded import to_events
 from tempest.sources.messages import decode_messages
 from tempest.sources.readings import invalid_reason, is_valid_reading, with_event_time
-from tempest.session import ship_to_executors, write_once
+from tempest.session import read_if_there, ship_to_executors, write_once
 from tempest.streaming import stateful
 from tempest.streaming.sources import drop_redelivered_stream
 from tempest.streaming.windows import LateRuleWindows
@@ -224,20 +223,20 @@ def run_coded_events(lines: DataFrame, output_path: str, quarantine_path: str, c
     """Parse a (seq, line) stream into events and quarantined lines, one folder per micro-batch.
 
     Copies of a line (same seq) are dropped within a micro-batch and against
-    the previous micro-batch's output, which is where redelivered copies land
-    when the feed arrives in order. Events keep the 10 s event-time watermark.
+    everything written before, however much later they come. Events keep the
+    10 s event-time watermark.
     """
     events = coded_events_stream(lines)
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.dropDuplicates(["seq"])
-        if batch_id > 0:
-            try:
-                before = spark.read.parquet(f"{output_path}/batch={batch_id - 1}").select("seq")
-                out = out.join(before, "seq", "left_anti")
-            except AnalysisException:
-                pass
+        earlier = read_if_there(spark, output_path) if batch_id > 0 else None
+        if earlier is not None:
+            # The batch's own range of seq lets the reader skip most of what was written before.
+            low, high = out.agg(F.min("seq"), F.max("seq")).first()
+            before = earlier.where((F.col("batch") < batch_id) & F.col("seq").between(low, high)).select("seq")
+            out = out.join(before, "seq", "left_anti")
         write_once(out, f"{output_path}/batch={batch_id}")
 
     q = run_batches(events, handle, checkpoint_path)
