@@ -100,13 +100,21 @@ def _adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         return F.struct((postings + VERIFY_COST * postings / (extra + 1)).alias("cost"), extra.alias("extra"))
 
     best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(LONGEST_EXTENSION)), cost))["extra"]
-    chosen = sized.withColumn("extra", best)
+    chosen = sized.withColumn("extra", best).withColumn("own", F.col("size") - F.size("live"))
     prefix = F.slice("live", 1, F.greatest(F.col("room") + F.col("extra"), F.lit(0)))
-    return chosen.select("node", "size", (F.col("extra") + 1).alias("shared"), F.explode(prefix).alias("t")).select(
-        F.col("t.token").alias("token"), "node", "size", "shared"
+    return chosen.select("node", "size", "own", (F.col("extra") + 1).alias("shared"), F.posexplode(prefix).alias("at", "t")).select(
+        F.col("t.token").alias("token"), "node", "size", "own", "shared", (F.col("own") + F.col("at") + 1).alias("place")
     )
 
 
+def _in_reach(left: str, right: str, percent: int) -> Column:
+    """Whether a shingle stands early enough in both sets to be among the first that similar sets of these sizes share."""
+    sizes = F.col(f"{left}.size") + F.col(f"{right}.size")
+    common = F.ceil(sizes * percent / (100 + percent) - 1e-9)
+    last = F.least(f"{left}.shared", f"{right}.shared") - common
+    return (F.col(f"{left}.place") <= F.col(f"{left}.size") + last) & (F.col(f"{right}.place") <= F.col(f"{right}.size") + last)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are at least ``percent`` similar."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -119,14 +127,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all similar sets.
 
-    First every posting list is linked to its smallest set, which joins most of
-    a large group of copies at the cost of its size. Then only pairs that are
-    still apart are compared, so a group's pairs are never all made.
+    First every posting list is linked to its hub, the set with the fewest
+    shingles of its own, which in a group of edited copies is the original.
+    That joins most of a large group at the cost of its size. Then only pairs
+    that are still apart are compared, so a group's pairs are never all made.
     """
     postings = checkpointed(_adaptive_prefixes(sets, percent))
-    hubs = postings.groupBy("token").agg(F.min(F.struct("size", "node"))["node"].alias("hub"))
-    spokes = postings.join(hubs, "token").where("node != hub")
-    spokes = spokes.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    hubs = postings.groupBy("token").agg(F.min(F.struct("own", "size", "node", "shared", "place")).alias("hub"))
+    spokes = postings.alias("l").join(hubs.select("token", "hub.*").alias("r"), "token")
+    spokes = spokes.where((F.col("l.node") != F.col("r.node")) & _in_reach("l", "r", percent))
+    spokes = spokes.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     first = checkpointed(_verified(spokes, sets, percent))
     roots = connected_components(first)
     rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -136,7 +146,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     apart = (F.col("l.node") > F.col("r.node")) & (F.col("l.root") != F.col("r.root"))
     near = F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
     pairs = (
-        left.join(right, (F.col("l.token") == F.col("r.token")) & apart & near)
+        left.join(right, (F.col("l.token") == F.col("r.token")) & apart & near & _in_reach("l", "r", percent))
         .groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .agg(F.count(F.lit(1)).alias("found"), F.first(F.least("l.shared", "r.shared")).alias("asked"))
         .where("found >= asked")
