@@ -19,6 +19,9 @@ TABLES = 6
 PROBES = 2
 # Rows of a bucket compared at a time; a larger one is cut into blocks, and pairs of blocks go to different tasks.
 BLOCK = 2048
+# Buckets of at most SMALL rows are compared several at a time, about BATCH rows together.
+SMALL = 256
+BATCH = 512
 
 
 def rotate(rows: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
@@ -82,19 +85,19 @@ def _hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the rows of a bucket: (node, other, links).
+    """Links between the rows of each bucket among ``rows``: (node, other, links).
 
     ``links`` counts the copies linked here and in no earlier bucket, so the
     buckets' counts add up. ``other`` is the smallest node reached in the bucket.
     """
-    key, low, high = int(rows["key"].iloc[0]), int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
     rows = rows.sort_values("node", ignore_index=True)
+    key = rows["key"].to_numpy()
     vectors = np.array(rows["vector"].tolist(), dtype=np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = vectors @ vectors.T >= least
+    near = (vectors @ vectors.T >= least) & (key[:, None] == key[None, :])
     np.fill_diagonal(near, False)
-    if low != high:
+    if rows["low"].iloc[0] != rows["high"].iloc[0]:
         near &= rows["block"].to_numpy()[:, None] != rows["block"].to_numpy()[None, :]
     label = np.arange(len(rows))
     while True:
@@ -133,15 +136,20 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     copies = checkpointed(copies)
     placed = copies.withColumn("key", F.explode(F.array_distinct("keys")))
     sizes = placed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
-    placed = placed.join(lookup(sizes.select("key", blocks.alias("blocks")), row_limit=200_000), "key")
+    sizes = lookup(sizes, row_limit=200_000)
+    small = F.col("rows") <= SMALL
+    batches = (sizes.where(small).agg(F.sum("rows")).first()[0] or 0) // BATCH + 1
+    # Bucket keys are never negative, so batches of small buckets take the numbers below zero.
+    batch = F.when(small, -1 - F.pmod(F.xxhash64("key"), F.lit(batches))).otherwise(F.col("key"))
+    placed = placed.join(sizes, "key").withColumn("batch", batch)
+    placed = placed.withColumn("blocks", F.ceil(F.col("rows") / BLOCK).cast("int"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("other", other).select(
-        "key", "node", "copies", "vector", "keys", "block",
+        "batch", "key", "node", "copies", "vector", "keys", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
-    found = placed.groupBy("key", "low", "high").applyInPandas(
+    found = placed.groupBy("batch", "low", "high").applyInPandas(
         lambda rows: _compare(rows, least), "node long, other long, links long"
     )
     found = checkpointed(found)
