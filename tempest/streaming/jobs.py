@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tempest.functions import parse_coded_line, sensor_number
+from tempest.functions import parse_coded_line
 from tempest.operators.alerts import with_shard
 from tempest.plans.coded import to_events
 from tempest.sources.messages import decode_messages
@@ -72,6 +72,27 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def unseen_rows(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """One row for each seq of a micro-batch that no earlier micro-batch wrote to ``path``, however long ago."""
+    rows = batch.dropDuplicates(["seq"])
+    earlier = read_if_there(batch.sparkSession, path) if batch_id > 0 else None
+    if earlier is None:
+        return rows
+    # The batch's own range of seq lets the reader skip most of what was written before.
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    before = earlier.where((F.col("batch") < batch_id) & F.col("seq").between(low, high)).select("seq")
+    return rows.join(before, "seq", "left_anti")
+
+
+def unseen_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Like :func:`batch_writer`, without the rows whose seq an earlier micro-batch has written."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(unseen_rows(batch, path, batch_id), f"{path}/batch={batch_id}")
+
+    return write
+
+
 # ---------------------------------------------------------------- readings
 
 
@@ -183,21 +204,20 @@ def run_readings_ingest(
 ) -> StreamingQuery:
     """Ingest a readings stream into a clean table and a quarantine, one folder per micro-batch.
 
-    Copies of a seq seen in an earlier micro-batch are not written again.
+    A seq that is in a table already is not written to it again, however much later its copy comes.
     """
-    deduped = drop_redelivered_stream(readings, ["seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            clean = with_event_time(batch.filter(is_valid_reading()).dropDuplicates(["seq"]))
-            write_once(clean, f"{clean_path}/batch={batch_id}")
+            clean = unseen_rows(batch.filter(is_valid_reading()), clean_path, batch_id)
+            write_once(with_event_time(clean), f"{clean_path}/batch={batch_id}")
             bad = batch.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
-            write_once(bad, f"{quarantine_path}/batch={batch_id}")
+            write_once(unseen_rows(bad, quarantine_path, batch_id), f"{quarantine_path}/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    return run_batches(deduped, handle, checkpoint_path)
+    return run_batches(readings, handle, checkpoint_path)
 
 
 def run_window_stream(
@@ -226,23 +246,9 @@ def run_coded_events(lines: DataFrame, output_path: str, quarantine_path: str, c
     everything written before, however much later they come. Events keep the
     10 s event-time watermark.
     """
-    events = coded_events_stream(lines)
-    spark = lines.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.dropDuplicates(["seq"])
-        earlier = read_if_there(spark, output_path) if batch_id > 0 else None
-        if earlier is not None:
-            # The batch's own range of seq lets the reader skip most of what was written before.
-            low, high = out.agg(F.min("seq"), F.max("seq")).first()
-            before = earlier.where((F.col("batch") < batch_id) & F.col("seq").between(low, high)).select("seq")
-            out = out.join(before, "seq", "left_anti")
-        write_once(out, f"{output_path}/batch={batch_id}")
-
-    q = run_batches(events, handle, checkpoint_path)
-    bad = drop_redelivered_stream(malformed_lines_stream(lines), ["seq"])
-    run_to_files(bad, quarantine_path, f"{checkpoint_path}-quarantine")
-    return q
+    query = run_batches(coded_events_stream(lines), unseen_writer(output_path), checkpoint_path)
+    run_batches(malformed_lines_stream(lines), unseen_writer(quarantine_path), f"{checkpoint_path}-quarantine")
+    return query
 
 
 def _deduped_events(lines: DataFrame) -> DataFrame:
@@ -305,16 +311,18 @@ def message_user_counts_stream(records: DataFrame, watermark: str = "60 seconds"
     return agg.select("user", F.col("window.start").alias("window_start"), "cnt", "with_message")
 
 
-def reading_bundles_stream(readings: DataFrame, size: str = "5 seconds") -> DataFrame:
-    """Each sensor's Celsius readings per tumbling window of the time they reach the job."""
-    df = readings.filter(is_valid_reading()).withColumn("arrived", F.current_timestamp())
-    df = df.withWatermark("arrived", "0 seconds").dropDuplicatesWithinWatermark(["seq"])
-    c = (F.col("temperature") - F.lit(32.0)) * F.lit(5.0 / 9.0)
-    agg = df.groupBy("id", F.window("arrived", size)).agg(
-        F.array_sort(F.collect_list(F.struct("seq", "ts_ms", c.alias("celsius")))).alias("readings")
-    )
-    return agg.select(
-        "id", sensor_number("id").alias("sensor_no"), F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"), "readings",
-    )
+def latest_user_counts(spark: SparkSession, updates_path: str) -> DataFrame:
+    """From per-micro-batch update folders, the last count of every user and minute, minutes still open included."""
+    last = F.max_by(F.struct("cnt", "with_message"), F.col("batch"))
+    counts = spark.read.parquet(updates_path).groupBy("user", "window_start").agg(last.alias("_last"))
+    return counts.select("user", "window_start", "_last.*")
+
 
+def run_reading_arrivals(readings: DataFrame, arrivals_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Record each valid reading once, with the time it reached the job as its ``arrival_time``.
+
+    ``operators.windows.reading_bundles`` bundles the recorded readings by that
+    time, so a bundle is whole at any moment and none waits for a later row.
+    """
+    arrived = readings.filter(is_valid_reading()).withColumn("arrival_time", F.current_timestamp())
+    return run_batches(arrived, unseen_writer(arrivals_path), checkpoint_path)

@@ -46,3 +46,33 @@ def test_a_copied_line_is_dropped_three_batches_later(spark, tmp_path):
         stream = spark.readStream.schema("seq long, line string").parquet(feed)
         run_coded_events(stream, *(str(tmp_path / name) for name in ("out", "bad", "state"))).awaitTermination(60)
     assert sorted(r["seq"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_copied_reading_is_ingested_once(spark, tmp_path):
+    from tempest import schemas
+    from tempest.streaming.jobs import run_reading_arrivals, run_readings_ingest
+
+    feed, kind = str(tmp_path / "feed"), schemas.BY_NAME["readings"]
+    paths = [str(tmp_path / name) for name in ("clean", "bad", "state", "arrivals", "arrivals-state")]
+    # Seq 1 comes first without a temperature; its valid copy must not be lost.
+    for rows in ([(1, None), (2, 2.0)], [(1, 1.0), (3, 3.0)], [(4, 4.0)], [(2, 2.0), (1, None), (5, 5.0)]):
+        readings = spark.createDataFrame([(seq, "s_1", seq, degrees, None) for seq, degrees in rows], kind)
+        readings.coalesce(1).write.mode("append").parquet(feed)
+        run_readings_ingest(spark.readStream.schema(kind).parquet(feed), *paths[:3])
+        run_reading_arrivals(spark.readStream.schema(kind).parquet(feed), *paths[3:])
+    for path, seqs in ((paths[0], [1, 2, 3, 4, 5]), (paths[1], [1]), (paths[3], [1, 2, 3, 4, 5])):
+        assert sorted(r["seq"] for r in spark.read.parquet(path).collect()) == seqs
+
+
+def test_csv_keeps_every_id(spark, tmp_path):
+    from tempest import schemas
+    from tempest.sources.csv import read_readings_csv, read_readings_csv_stream, write_readings_csv
+
+    ids = ["", None, " a ", "a\nb", "a\r\nb", 'say "a"', "a\\", 'a\\"', "a,b", "\n", "#a", '""', "NaN", "null"]
+    rows = [(k, text, None if k % 2 else k, float("nan") if k % 3 else None, None) for k, text in enumerate(ids)]
+    path = str(tmp_path / "csv")
+    write_readings_csv(spark.createDataFrame(rows, schemas.READINGS).coalesce(2), path)
+    assert {r["seq"]: r["id"] for r in read_readings_csv(spark, path).collect()} == dict(enumerate(ids))
+    found = read_readings_csv_stream(spark, path).writeStream.format("memory").queryName("csv_ids")
+    found.trigger(availableNow=True).start().awaitTermination()
+    assert {r["seq"]: r["id"] for r in spark.table("csv_ids").collect()} == dict(enumerate(ids))
