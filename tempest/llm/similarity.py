@@ -31,8 +31,8 @@ def _first_shared(size: Column, percent: int) -> Column:
 
 
 def _screened(size: int, percent: int) -> tuple[int, int]:
-    """Prefix length and shared shingles for the first screen: a twentieth of the set longer than the shortest."""
-    extra = size // 20
+    """Prefix length and shared shingles for the first screen: a tenth of the set longer than the shortest."""
+    extra = size // 10
     return size - -(-size * percent // 100) + 1 + extra, 1 + extra
 
 
@@ -107,16 +107,27 @@ def _adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _in_reach(left: str, right: str, percent: int) -> Column:
-    """Whether a shingle stands early enough in both sets to be among the first that similar sets of these sizes share."""
+def _in_reach(left: str, right: str, percent: int, shared: Column) -> Column:
+    """Whether a shingle stands early enough in both sets to be among the first ``shared`` that similar sets of these sizes share.
+
+    Neither set may have so many shingles of its own that the rest is too few to share.
+    """
     sizes = F.col(f"{left}.size") + F.col(f"{right}.size")
     common = F.ceil(sizes * percent / (100 + percent) - 1e-9)
-    last = F.least(f"{left}.shared", f"{right}.shared") - common
-    return (F.col(f"{left}.place") <= F.col(f"{left}.size") + last) & (F.col(f"{right}.place") <= F.col(f"{right}.size") + last)
+    last = shared - common
+
+    def early(side: str) -> Column:
+        size = F.col(f"{side}.size")
+        return (F.col(f"{side}.place") <= size + last) & (F.col(f"{side}.own") <= size - common)
+
+    return early(left) & early(right)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are at least ``percent`` similar."""
+    """The pairs (a, b) whose whole sets are at least ``percent`` similar. Only sets that are in a pair are moved."""
+    pairs = checkpointed(pairs)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(lookup(paired, row_limit=1_000_000), "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("left", "right")))
@@ -135,7 +146,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     postings = checkpointed(_adaptive_prefixes(sets, percent))
     hubs = postings.groupBy("token").agg(F.min(F.struct("own", "size", "node", "shared", "place")).alias("hub"))
     spokes = postings.alias("l").join(hubs.select("token", "hub.*").alias("r"), "token")
-    spokes = spokes.where((F.col("l.node") != F.col("r.node")) & _in_reach("l", "r", percent))
+    spokes = spokes.where((F.col("l.node") != F.col("r.node")) & _in_reach("l", "r", percent, F.least("l.shared", "r.shared")))
     spokes = spokes.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     first = checkpointed(_verified(spokes, sets, percent))
     roots = connected_components(first)
@@ -145,12 +156,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     left, right = rooted.alias("l"), rooted.alias("r")
     apart = (F.col("l.node") > F.col("r.node")) & (F.col("l.root") != F.col("r.root"))
     near = F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
-    pairs = (
-        left.join(right, (F.col("l.token") == F.col("r.token")) & apart & near & _in_reach("l", "r", percent))
-        .groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        .agg(F.count(F.lit(1)).alias("found"), F.first(F.least("l.shared", "r.shared")).alias("asked"))
-        .where("found >= asked")
-    )
+    # Similar sets share a shingle even within their shortest prefixes; the longer ones must then share more.
+    close = near & _in_reach("l", "r", percent, F.lit(1))
+    met = left.join(right, (F.col("l.token") == F.col("r.token")) & apart & close)
+    met = met.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
+    prefixes = postings.groupBy("node").agg(F.collect_set("token").alias("prefix"), F.first("shared").alias("shared"))
+    pairs = met.join(prefixes.alias("p"), F.col("a") == F.col("p.node")).join(prefixes.alias("q"), F.col("b") == F.col("q.node"))
+    pairs = pairs.where(F.size(F.array_intersect("p.prefix", "q.prefix")) >= F.least("p.shared", "q.shared"))
     return first.union(_verified(pairs.select("a", "b"), sets, percent))
 
 
