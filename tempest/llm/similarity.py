@@ -99,7 +99,9 @@ def _adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         postings = F.aggregate(taken, F.lit(0).cast("long"), lambda total, t: total + t["docs"])
         return F.struct((postings + VERIFY_COST * postings / (extra + 1)).alias("cost"), extra.alias("extra"))
 
-    best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(LONGEST_EXTENSION)), cost))["extra"]
+    # Similar sets share at least ``percent`` of this one, so a longer prefix cannot ask for more shingles than that.
+    longest = F.least(F.lit(LONGEST_EXTENSION), F.ceil(F.col("size") * percent / 100 - 1e-9).cast("int") - 1)
+    best = F.array_min(F.transform(F.sequence(F.lit(0), longest), cost))["extra"]
     chosen = sized.withColumn("extra", best).withColumn("own", F.col("size") - F.size("live"))
     prefix = F.slice("live", 1, F.greatest(F.col("room") + F.col("extra"), F.lit(0)))
     return chosen.select("node", "size", "own", (F.col("extra") + 1).alias("shared"), F.posexplode(prefix).alias("at", "t")).select(
