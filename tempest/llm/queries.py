@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.llm import bpe, embeddings, lines, mixing, quality, rollups, secrets, sharding, similarity, toxicity
+from tempest.llm import vector_codes as codes
 from tempest.llm.common import checkpointed, shared_folder
 
 SHARDS = 24
@@ -111,3 +112,8 @@ def token_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = f"{shared_folder(spark)}/token-totals-{uuid.uuid4().hex}"
     rollups.commit_batch(rollups.signed_changes(None, counted), store, batch=0)
     return rollups.token_totals(spark, store)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with what the coding loses."""
+    return codes.compress_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
