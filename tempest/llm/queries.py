@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import bpe, embeddings, lines, mixing, quality, rollups, secrets, sharding, similarity, toxicity
+from tempest.llm import bpe, embeddings, language, lines, mixing, quality, rollups, secrets, sharding, similarity, toxicity
 from tempest.llm import vector_codes as codes
 from tempest.llm.common import checkpointed, shared_folder
 
@@ -117,3 +117,14 @@ def token_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four-byte codes of all vectors, with what the coding loses."""
     return codes.compress_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language by character models, learned from three quarters of the documents."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    models = language.learn_languages(docs.where(~held_out).select("text", "lang"))
+    found = language.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), models)
+    return found.select(
+        "doc_id", "held_out", F.coalesce("language", F.lit("und")).alias("lang_pred"), "score", "bits", "rejected"
+    )
