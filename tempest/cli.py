@@ -84,10 +84,19 @@ def _rule_stream(spark: SparkSession, a) -> None:
 
 
 def _shard_counts_stream(spark: SparkSession, a) -> None:
-    df = jobs.key_and_shard_counts_stream(_stream(spark, a.input, "readings", a), a.threshold, a.shards)
+    readings = _stream(spark, a.input, "readings", a)
+    jobs.run_sensor_and_shard_counts(readings, a.output, a.checkpoint, a.threshold, a.shards)
+
+
+def _rates_stream(spark: SparkSession, a) -> None:
+    df = jobs.rates_as_of_stream(_stream(spark, a.orders, "customer_orders", a), _stream(spark, a.rates, "rates", a))
     jobs.run_to_files(df, a.output, a.checkpoint)
 
 
+def _idle_stream(spark: SparkSession, a) -> None:
+    jobs.run_to_files(jobs.idle_reports_stream(_stream(spark, a.input, "readings", a), a.ttl_ms), a.output, a.checkpoint)
+
+
 def _shard_high_stream(spark: SparkSession, a) -> None:
     df = jobs.shard_high_counts_stream(_stream(spark, a.input, "readings", a), a.threshold, a.shards)
     jobs.run_to_files(df, a.output, a.checkpoint)
@@ -154,6 +163,10 @@ def _parser() -> argparse.ArgumentParser:
         ("--readings", req), ("--thresholds", req), ("--output", req), ("--checkpoint", req), stream)
     job("rule-alerts-stream", _rule_stream, "Jump alerts against the rule in force, from two streams",
         ("--readings", req), ("--rules", req), ("--output", req), ("--checkpoint", req), stream)
+    job("rates-as-of-stream", _rates_stream, "Orders with the rate version valid at their time, from two streams",
+        ("--orders", req), ("--rates", req), ("--output", req), ("--checkpoint", req), stream)
+    job("idle-sensors-stream", _idle_stream, "Reports of silent sensors on a readings stream",
+        ("--input", req), ("--output", req), ("--checkpoint", req), ("--ttl-ms", {"type": int, "default": 1000}), stream)
     job("shard-counts-stream", _shard_counts_stream, "Running per-sensor and per-shard counts of high readings",
         ("--input", req), ("--output", req), ("--checkpoint", req), ("--threshold", {"type": float, "default": 20.0}),
         ("--shards", {"type": int, "default": 4}), stream)

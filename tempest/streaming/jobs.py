@@ -25,11 +25,10 @@ from tempest.sources.messages import decode_messages
 from tempest.sources.readings import invalid_reason, is_valid_reading, with_event_time
 from tempest.session import read_if_there, ship_to_executors, write_once
 from tempest.streaming import stateful
+from tempest.streaming.replay import fold_in_order, settled
 from tempest.streaming.sources import drop_redelivered_stream
 from tempest.streaming.windows import LateRuleWindows
 
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # ---------------------------------------------------------------- runners
@@ -97,72 +96,113 @@ def unseen_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def readings_for_state(stream: DataFrame) -> DataFrame:
-    """Valid readings for the per-key state functions, which skip copies themselves."""
+    """Valid readings for the per-key folds, which skip copies themselves."""
     ship_to_executors(stream.sparkSession)
     return stream.filter(is_valid_reading()).select("seq", "id", "ts_ms", "temperature")
 
 
 def sensor_jump_alerts_stream(readings: DataFrame, threshold: float = 5.0, initial: float = 0.0) -> DataFrame:
-    """Per-sensor jump alerts with the previous value kept in state across micro-batches."""
-    return readings_for_state(readings).groupBy("id").applyInPandasWithState(
-        stateful.jump_alerts_fn(threshold, initial), stateful.JUMP_OUTPUT, stateful.JUMP_STATE, "append", NO_TIMEOUT
-    )
+    """Per-sensor jump alerts. Like all folds here it returns revisions; ``replay.settled`` has the alerts that stand."""
+    return fold_in_order(readings_for_state(readings), ["id"], stateful.jump_step(threshold), initial, stateful.JUMP_RESULT)
 
 
 def smoothed_readings_stream(readings: DataFrame) -> DataFrame:
-    """Per-sensor exponential smoothing with the last output kept in state."""
-    return readings_for_state(readings).groupBy("id").applyInPandasWithState(
-        stateful.smoothing_fn, stateful.SMOOTH_OUTPUT, stateful.SMOOTH_STATE, "append", NO_TIMEOUT
+    """Per-sensor exponential smoothing that goes on from the last smoothed reading."""
+    return fold_in_order(readings_for_state(readings), ["id"], stateful.smoothing_step, None, stateful.SMOOTH_RESULT)
+
+
+def idle_reports_stream(readings: DataFrame, ttl_ms: int = 1000) -> DataFrame:
+    """Reports of sensors that fall silent for more than ``ttl_ms``, withdrawn when a reading disproves them."""
+    return fold_in_order(
+        readings_for_state(readings), ["id"], stateful.idle_step(ttl_ms), None, stateful.IDLE_RESULT, result_key="last_seq"
     )
 
 
-def _tagged(readings: DataFrame, control: DataFrame, value: str) -> DataFrame:
+def _tagged(readings: DataFrame, control: DataFrame) -> DataFrame:
+    """Readings (side 1) and control rows (side 0) as one stream. Either may be behind: late control rows correct alerts."""
     r = readings_for_state(readings).select(
-        "seq", "id", "ts_ms", "temperature", F.lit(1).alias("side"), F.lit(None).cast("double").alias(value)
+        "seq", "id", "ts_ms", "temperature", F.lit(1).alias("side"), F.lit(None).cast("double").alias("control")
     )
     c = control.filter(F.col("threshold").isNotNull()).select(
-        "seq", "id", F.lit(None).cast("bigint").alias("ts_ms"), F.lit(None).cast("double").alias("temperature"),
-        F.lit(0).alias("side"), F.col("threshold").alias(value),
+        "seq", "id", F.lit(0).cast("bigint").alias("ts_ms"), F.lit(None).cast("double").alias("temperature"),
+        F.lit(0).alias("side"), F.col("threshold").alias("control"),
     )
     return r.unionByName(c)
 
 
 def danger_alerts_stream(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Readings stream connected with the threshold stream; each sensor keeps its latest threshold in state."""
-    return _tagged(readings, thresholds, "thr").groupBy("id").applyInPandasWithState(
-        stateful.danger_fn, stateful.DANGER_OUTPUT, stateful.DANGER_STATE, "append", NO_TIMEOUT
+    """Readings above the sensor's threshold in force, from a readings and a threshold stream."""
+    return fold_in_order(
+        _tagged(readings, thresholds), ["id"], stateful.danger_step, None, stateful.DANGER_RESULT, ["seq", "side"]
     )
 
 
 def rule_jump_alerts_stream(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Readings stream connected with the rule change-log stream; state holds the last value and the rule."""
-    return _tagged(readings, rules, "rule_row").groupBy("id").applyInPandasWithState(
-        stateful.rule_jump_fn, stateful.RULE_OUTPUT, stateful.RULE_STATE, "append", NO_TIMEOUT
+    """Jumps above the sensor's rule in force, from a readings stream and a rule change log."""
+    return fold_in_order(
+        _tagged(readings, rules), ["id"], stateful.rule_jump_step, (None, None), stateful.RULE_RESULT, ["seq", "side"]
     )
 
 
 def shard_high_counts_stream(readings: DataFrame, threshold: float = 50.0, shards: int = 8) -> DataFrame:
     """Running per-shard counts of readings above ``threshold``."""
     df = with_shard(readings_for_state(readings), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    return df.select("seq", "shard").groupBy("shard").applyInPandasWithState(
-        stateful.shard_count_fn, stateful.SHARD_OUTPUT, stateful.SHARD_STATE, "append", NO_TIMEOUT
+    return fold_in_order(
+        df.select("seq", "shard"), ["shard"], stateful.count_step("shard", "shard_cnt"), 0, stateful.SHARD_RESULT
     )
 
 
-def key_and_shard_counts_stream(readings: DataFrame, threshold: float = 20.0, shards: int = 4) -> DataFrame:
-    """Running per-sensor and per-shard counts of readings above ``threshold`` in one operator keyed by shard.
+def sensor_high_counts_stream(readings: DataFrame, threshold: float = 20.0) -> DataFrame:
+    """Running per-sensor counts of readings above ``threshold``, of sensors that have a number."""
+    df = with_shard(readings_for_state(readings), 1).filter(F.col("temperature") > F.lit(float(threshold)))
+    return fold_in_order(df.select("seq", "id"), ["id"], stateful.count_step("id", "key_cnt"), 0, stateful.SENSOR_RESULT)
+
+
+def run_sensor_and_shard_counts(
+    readings: DataFrame, output_path: str, checkpoint_path: str, threshold: float = 20.0, shards: int = 4
+) -> None:
+    """Count high readings per sensor and per shard, as two queries over the same stream, each with its checkpoint."""
+    by_sensor = sensor_high_counts_stream(readings, threshold)
+    run_to_files(by_sensor, f"{output_path}/sensors", f"{checkpoint_path}/sensors")
+    run_to_files(shard_high_counts_stream(readings, threshold, shards), f"{output_path}/shards", f"{checkpoint_path}/shards")
+
+
+def sensor_and_shard_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Both counts of every high reading: seq, id, key_cnt, shard_cnt."""
+    sensors, shards = (settled(spark.read.parquet(f"{output_path}/{part}")) for part in ("sensors", "shards"))
+    return sensors.join(shards, "seq").select("seq", "id", "key_cnt", "shard_cnt")
+
+
+# Parts that a currency's orders are dealt over; each keeps the currency's versions.
+ORDER_PARTS = 16
 
-    Uses RocksDB-backed state (set for queries started from this session) so
-    the per-sensor map state can grow beyond executor memory.
+
+def rates_as_of_stream(orders: DataFrame, rates: DataFrame, parts: int = ORDER_PARTS) -> DataFrame:
+    """Orders with the rate version valid at their time, from a stream of orders and one of versions.
+
+    An order that comes before its version gets it later, and a late version
+    replaces an older one in the orders it applies to. Orders of a frequent
+    currency are dealt over ``parts`` groups, and every version goes to each.
     """
-    spark = readings.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    df = with_shard(readings_for_state(readings), shards).filter(F.col("temperature") > F.lit(float(threshold)))
-    return df.select("seq", "id", "shard").groupBy("shard").transformWithStateInPandas(
-        statefulProcessor=stateful.KeyAndShardCounter(),
-        outputStructType=stateful.KEY_SHARD_OUTPUT,
-        outputMode="Append",
-        timeMode="None",
+    part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("int")
+    o = orders.select(
+        "currency", part.alias("part"), F.unix_micros(F.col("order_time").cast("timestamp")).alias("at"), F.lit(1).alias("side"),
+        F.col("order_id").alias("seq"), F.lit(0).cast("bigint").alias("rate"),
+    )
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    r = rates.select(
+        "currency", every.alias("part"), F.unix_micros(F.col("version_time").cast("timestamp")).alias("at"), F.lit(0).alias("side"), "seq", "rate"
+    )
+    return fold_in_order(
+        o.unionByName(r), ["currency", "part"], stateful.rate_step, None, stateful.RATE_RESULT, ["at", "side", "seq"], "order_id"
+    )
+
+
+def orders_with_rates(results: DataFrame) -> DataFrame:
+    """The final row of every order: order_id, currency, order_time, rate, version_time, seq (the version's)."""
+    time = {name: F.timestamp_micros(f"{name}_us").cast("timestamp_ntz").alias(name) for name in ("order_time", "version_time")}
+    return settled(results, "order_id").select(
+        "order_id", "currency", time["order_time"], "rate", time["version_time"], "seq"
     )
 
 
