@@ -21,6 +21,7 @@ from tempest.session import build_session
 from tempest.sources.readings import valid_readings
 from tempest.sources.tables import read_path
 from tempest.streaming import jobs
+from tempest.streaming.windows import WindowStream
 from tempest.streaming.sources import table_stream, topic_stream
 
 
@@ -107,10 +108,13 @@ def _ingest_stream(spark: SparkSession, a) -> None:
 
 
 def _window_stream(spark: SparkSession, a) -> None:
-    jobs.run_window_stream(
-        _stream(spark, a.input, "readings", a), a.output, a.state, a.checkpoint, a.size_ms, a.delay_ms, a.emit,
-        a.late,
-    )
+    windows = WindowStream(a.output, a.size_ms, a.delay_ms, a.tick_ms)
+    jobs.run_window_stream(_stream(spark, a.input, "readings", a), windows, a.checkpoint)
+
+
+def _alert_counts_stream(spark: SparkSession, a) -> None:
+    readings, thresholds = _stream(spark, a.readings, "readings", a), _stream(spark, a.thresholds, "thresholds", a)
+    jobs.run_danger_alert_counts(readings, thresholds, a.output, a.checkpoint, a.size_ms, a.delay_ms)
 
 
 def _coded_stream(spark: SparkSession, a) -> None:
@@ -175,10 +179,11 @@ def _parser() -> argparse.ArgumentParser:
         ("--shards", {"type": int, "default": 8}), stream)
     job("readings-ingest-stream", _ingest_stream, "Clean table and quarantine from a readings stream",
         ("--input", req), ("--clean", req), ("--quarantine", req), ("--checkpoint", req), stream)
-    job("window-counts-stream", _window_stream, "Window counts and Celsius totals with the per-row late rule",
-        ("--input", req), ("--output", req), ("--state", req), ("--checkpoint", req),
-        ("--size-ms", {"type": int, "default": 30_000}), ("--delay-ms", {"type": int, "default": 5_000}),
-        ("--emit", {"choices": ["final", "updates"], "default": "final"}), ("--late", {"default": None}), stream)
+    window = (("--size-ms", {"type": int, "default": 30_000}), ("--delay-ms", {"type": int, "default": 5_000}), stream)
+    job("window-counts-stream", _window_stream, "Window counts and Celsius totals, with early results every --tick-ms",
+        ("--input", req), ("--output", req), ("--checkpoint", req), ("--tick-ms", {"type": int, "default": None}), *window)
+    job("danger-alert-counts-stream", _alert_counts_stream, "Danger alerts per sensor and window, from two streams",
+        ("--readings", req), ("--thresholds", req), ("--output", req), ("--checkpoint", req), *window)
     job("coded-events-stream", _coded_stream, "Coded events and quarantined lines from a (seq, line) stream",
         ("--input", req), ("--output", req), ("--quarantine", req), ("--checkpoint", req), stream)
     job("messages-stream", _messages_stream, "Decoded message table from a topic or from files of topic records",

@@ -26,8 +26,8 @@ from tempest.sources.readings import invalid_reason, is_valid_reading, with_even
 from tempest.session import read_if_there, ship_to_executors, write_once
 from tempest.streaming import stateful
 from tempest.streaming.replay import fold_in_order, settled
-from tempest.streaming.sources import drop_redelivered_stream
-from tempest.streaming.windows import LateRuleWindows
+from tempest.streaming.sources import drop_seen_copies
+from tempest.streaming.windows import AlertWindows, CogroupWindows, WindowStream
 
 
 
@@ -260,14 +260,30 @@ def run_readings_ingest(
     return run_batches(readings, handle, checkpoint_path)
 
 
-def run_window_stream(
-    readings: DataFrame, output_path: str, state_path: str, checkpoint_path: str, size_ms: int = 30_000,
-    delay_ms: int = 5_000, emit: str = "final", late_path: str | None = None,
-) -> StreamingQuery:
-    """Window counts and Celsius totals per sensor with the per-row late rule (see ``streaming.windows``)."""
-    valid = drop_redelivered_stream(readings.filter(is_valid_reading()), ["seq"])
-    handler = LateRuleWindows(output_path, state_path, size_ms, delay_ms, emit, late_path)
-    return run_batches(valid, handler, checkpoint_path)
+def _side(rows: DataFrame, side: int, *names: str) -> DataFrame:
+    return rows.select(F.lit(side).alias("side"), "seq", "id", "ts_ms", *names)
+
+
+def run_window_stream(readings: DataFrame, windows: WindowStream, checkpoint_path: str) -> StreamingQuery:
+    """Hand valid readings, each once, to ``windows``, which writes under its own path (see ``streaming.windows``)."""
+    valid = _side(readings.filter(is_valid_reading()), 1, "temperature")
+    return run_batches(drop_seen_copies(valid), windows, checkpoint_path)
+
+
+def run_danger_alert_counts(
+    readings: DataFrame, thresholds: DataFrame, path: str, checkpoint_path: str, size_ms: int = 30_000, delay_ms: int = 5_000
+) -> AlertWindows:
+    """Danger alerts per sensor and window: first the alerts of what is available, then the windows it finishes."""
+    run_to_files(danger_alerts_stream(readings, thresholds), f"{path}/alerts", f"{checkpoint_path}/alerts")
+    windows = AlertWindows(path, f"{path}/alerts", size_ms, delay_ms)
+    run_window_stream(readings, windows, f"{checkpoint_path}/windows")
+    return windows
+
+
+def run_window_cogroup(readings: DataFrame, thresholds: DataFrame, windows: CogroupWindows, checkpoint_path: str) -> StreamingQuery:
+    """Group valid readings and threshold rows by id and window; both streams move event time on."""
+    both = _side(readings.filter(is_valid_reading()), 1).unionByName(_side(thresholds, 0))
+    return run_batches(drop_seen_copies(both), windows, checkpoint_path)
 
 
 # ---------------------------------------------------------------- coded feed

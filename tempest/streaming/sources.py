@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempest import schemas
+from tempest.session import ship_to_executors
 
-# How long (in processing time) a stream remembers ids it has seen, to drop redelivered copies.
-DEFAULT_REDELIVERY_HORIZON = "1 hour"
+# Two to this power are the seqs whose copies are looked for in one piece of state.
+SEEN_BITS = 14
 
 
 def table_stream(
@@ -46,18 +52,24 @@ def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
     )
 
 
-def drop_redelivered_stream(
-    stream: DataFrame, keys: list[str], horizon: str = DEFAULT_REDELIVERY_HORIZON
-) -> DataFrame:
-    """Drop copies of rows already seen with the same ``keys`` within ``horizon`` of processing time.
+def drop_seen_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies (same ``side`` and ``seq``) of rows of any earlier time.
 
-    The watermark is on the micro-batch's processing time, which never runs
-    backwards, so no row is ever dropped as late and the state of seen keys
-    is released once the horizon has passed.
+    Seen seqs are kept as one bit each, in ranges of 16,384, so the state stays
+    small where seqs are dense and never exceeds 2 KB for a range.
     """
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", horizon)
-        .dropDuplicatesWithinWatermark(keys)
-        .drop("_arrived")
+    ship_to_executors(stream.sparkSession)
+    names, size = stream.columns, 1 << SEEN_BITS
+
+    def unseen(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(size, np.uint8)
+        for part in parts:
+            place = part["seq"].to_numpy() & (size - 1)
+            yield part[seen[place] == 0].drop_duplicates("seq")[names]
+            seen[place] = 1
+        state.update((np.packbits(seen).tobytes(),))
+
+    ranged = stream.withColumn("seq_range", F.shiftright("seq", SEEN_BITS))
+    return ranged.groupBy("side", "seq_range").applyInPandasWithState(
+        unseen, stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
