@@ -267,7 +267,7 @@ def _side(rows: DataFrame, side: int, *names: str) -> DataFrame:
 def run_window_stream(readings: DataFrame, windows: WindowStream, checkpoint_path: str) -> StreamingQuery:
     """Hand valid readings, each once, to ``windows``, which writes under its own path (see ``streaming.windows``)."""
     valid = _side(readings.filter(is_valid_reading()), 1, "temperature")
-    return run_batches(drop_seen_copies(valid), windows, checkpoint_path)
+    return run_batches(drop_seen_copies(valid, ["seq"]), windows, checkpoint_path)
 
 
 def run_danger_alert_counts(
@@ -283,7 +283,7 @@ def run_danger_alert_counts(
 def run_window_cogroup(readings: DataFrame, thresholds: DataFrame, windows: CogroupWindows, checkpoint_path: str) -> StreamingQuery:
     """Group valid readings and threshold rows by id and window; both streams move event time on."""
     both = _side(readings.filter(is_valid_reading()), 1).unionByName(_side(thresholds, 0))
-    return run_batches(drop_seen_copies(both), windows, checkpoint_path)
+    return run_batches(drop_seen_copies(both, ["side", "seq"]), windows, checkpoint_path)
 
 
 # ---------------------------------------------------------------- coded feed

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempest import schemas
-from tempest.session import ship_to_executors
 
-# Two to this power are the seqs whose copies are looked for in one piece of state.
-SEEN_BITS = 14
+# Keeps state on local disk and checkpoints what changed, where the default store holds all of it in memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(
@@ -52,24 +46,16 @@ def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
     )
 
 
-def drop_seen_copies(stream: DataFrame) -> DataFrame:
-    """Drop copies (same ``side`` and ``seq``) of rows of any earlier time.
+def drop_seen_copies(stream: DataFrame, keys: list[str], horizon: str | None = None) -> DataFrame:
+    """Drop copies of rows with the same ``keys``, however late they come.
 
-    Seen seqs are kept as one bit each, in ranges of 16,384, so the state stays
-    small where seqs are dense and never exceeds 2 KB for a range.
+    The state grows by one small entry for each row, so it is kept in RocksDB
+    (set for queries started from this session). With a ``horizon``, such as
+    "7 days", a row is forgotten after that much processing time; as the
+    watermark is on the time of the micro-batch, no row is dropped as late.
     """
-    ship_to_executors(stream.sparkSession)
-    names, size = stream.columns, 1 << SEEN_BITS
-
-    def unseen(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(size, np.uint8)
-        for part in parts:
-            place = part["seq"].to_numpy() & (size - 1)
-            yield part[seen[place] == 0].drop_duplicates("seq")[names]
-            seen[place] = 1
-        state.update((np.packbits(seen).tobytes(),))
-
-    ranged = stream.withColumn("seq_range", F.shiftright("seq", SEEN_BITS))
-    return ranged.groupBy("side", "seq_range").applyInPandasWithState(
-        unseen, stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
-    )
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    if horizon is None:
+        return stream.dropDuplicates(keys)
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrived.dropDuplicatesWithinWatermark(keys).drop("_arrived")
