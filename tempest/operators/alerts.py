@@ -149,7 +149,7 @@ def sensor_and_shard_high_counts(
     return df.select("seq", "id", "key_cnt", "shard_cnt")
 
 
-def _tagged_union(readings: DataFrame, control: DataFrame, value: str) -> DataFrame:
+def interleaved(readings: DataFrame, control: DataFrame, value: str) -> DataFrame:
     """Readings (side 1) interleaved with control rows (side 0) carrying ``value``.
 
     On equal seq the control row sorts first, so it applies to that reading.
@@ -179,7 +179,7 @@ def danger_alerts(
     threshold, label = 'danger'.
     """
     control = thresholds.filter(F.col("threshold").isNotNull())
-    u = _tagged_union(readings, control, "thr")
+    u = interleaved(readings, control, "thr")
     buckets = plan_buckets(u, "seq", rows_per_bucket, "id", seq_stats)
     raw = boundary_rows(u, buckets)
     df = prepare_scan(u, ["id"], buckets, ["seq", "side"])
@@ -204,7 +204,7 @@ def rule_jump_alerts(
     reading only seeds it. Output: seq, id, ts_ms, temperature, diff, rule.
     """
     control = rules.filter(F.col("threshold").isNotNull())
-    u = _tagged_union(readings, control, "rule_row")
+    u = interleaved(readings, control, "rule_row")
     buckets = plan_buckets(u, "seq", rows_per_bucket, "id", seq_stats)
     raw = boundary_rows(u, buckets)
     df = prepare_scan(u, ["id"], buckets, ["seq", "side"])

@@ -21,7 +21,7 @@ from tempest.sources.readings import drop_redelivered, valid_readings
 from tempest.sources.tables import read_table
 
 
-def _readings(spark: SparkSession, base: str, *others: str) -> tuple[DataFrame, tuple[int, int, int] | None]:
+def readings_and_stats(spark: SparkSession, base: str, *others: str) -> tuple[DataFrame, tuple[int, int, int] | None]:
     """Valid readings and the seq statistics of the readings (and ``others``) tables.
 
     The statistics come from the raw tables' seq columns, which costs a
@@ -37,7 +37,7 @@ def sensor_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings differing from the same sensor's previous reading by more than 5 °F; the first compares with 0.0."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.jump_alerts(readings, threshold, initial, "id", rows_per_bucket, stats).select("seq", "id", "temperature", "diff")
 
 
@@ -55,7 +55,7 @@ def global_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings differing by more than 5 °F from the previous reading of any sensor, in global arrival order."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.jump_alerts(readings, threshold, initial, None, rows_per_bucket, stats).select("seq", "id", "temperature", "diff")
 
 
@@ -73,7 +73,7 @@ def expiring_jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per-sensor jumps above 1.5 °F where a previous reading older than 1,000 ms is forgotten."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.expiring_jump_alerts(readings, threshold, ttl_ms, rows_per_bucket, stats).select("seq", "id", "temperature", "diff")
 
 
@@ -92,7 +92,7 @@ def idle_sensors(
     spark: SparkSession, base: str, ttl_ms: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Each time a sensor falls silent for more than 1,000 ms, with the moment it counts as idle."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.idle_spells(readings, ttl_ms, rows_per_bucket, stats)
 
 
@@ -115,7 +115,7 @@ def shard_high_counts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """For each reading above 50 °F: its shard (sensor number mod 8) and the running count in that shard."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.shard_high_counts(readings, threshold, shards, rows_per_bucket, stats)
 
 
@@ -132,7 +132,7 @@ def sensor_shard_high_counts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """For each reading above 20 °F: running counts of such readings for its sensor and its shard (mod 4)."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.sensor_and_shard_high_counts(readings, threshold, shards, rows_per_bucket, stats)
 
 
@@ -146,7 +146,7 @@ SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS key_cnt,
 
 
 def _danger(spark: SparkSession, base: str, rows_per_bucket: int) -> DataFrame:
-    readings, stats = _readings(spark, base, "thresholds")
+    readings, stats = readings_and_stats(spark, base, "thresholds")
     return ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket, stats)
 
 
@@ -191,7 +191,7 @@ FROM danger GROUP BY 1, 2
 
 
 def _rule_alerts(spark: SparkSession, base: str, rows_per_bucket: int) -> DataFrame:
-    readings, stats = _readings(spark, base, "jump_rules")
+    readings, stats = readings_and_stats(spark, base, "jump_rules")
     return ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket, stats)
 
 
@@ -229,7 +229,7 @@ def sensor_daily_health(
     Jumps compare with the sensor's previous reading across day boundaries; a
     first reading never counts.
     """
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     df = readings.select("seq", "id", "ts_ms", "temperature")
     buckets = plan_buckets(df, "seq", rows_per_bucket, "id", stats)
     raw = boundary_rows(df, buckets)
@@ -259,7 +259,7 @@ FROM s GROUP BY 1, 2
 
 def alerts_daily_summary(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per sensor and UTC day: counts of danger alerts, per-sensor jump alerts and rule-driven jump alerts."""
-    readings, stats = _readings(spark, base, "thresholds", "jump_rules")
+    readings, stats = readings_and_stats(spark, base, "thresholds", "jump_rules")
     danger = ops.danger_alerts(readings, read_table(spark, base, "thresholds"), rows_per_bucket, stats)
     jumps = ops.jump_alerts(readings, 5.0, 0.0, "id", rows_per_bucket, stats)
     rules = ops.rule_jump_alerts(readings, read_table(spark, base, "jump_rules"), rows_per_bucket, stats)
@@ -294,7 +294,7 @@ def late_row_drop(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Readings a 30-second window count with a 5-second watermark drops as late, in arrival order."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     return ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket, stats)
 
 
@@ -315,7 +315,7 @@ def late_rows_by_sensor(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per sensor: readings dropped as late by a 30-second window count with a 5-second watermark, and worst lag."""
-    readings, stats = _readings(spark, base)
+    readings, stats = readings_and_stats(spark, base)
     late = ops.late_rows(readings, size_ms, delay_ms, rows_per_bucket, stats).groupBy("id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.max(F.col("watermark_ms") + F.lit(delay_ms) - F.col("ts_ms")).alias("max_lag_ms"),
