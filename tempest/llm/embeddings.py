@@ -85,7 +85,7 @@ def _hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the rows of each bucket among ``rows``: (node, other, links).
+    """Links between the rows of each bucket among ``rows``, whose vectors have one length: (node, other, links).
 
     ``links`` counts the copies linked here and in no earlier bucket, so the
     buckets' counts add up. ``other`` is the smallest node reached in the bucket.
@@ -146,10 +146,10 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("other", other).select(
-        "batch", "key", "node", "copies", "vector", "keys", "block",
+        "batch", "key", "node", "copies", "vector", "keys", "block", F.size("vector").alias("length"),
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
-    found = placed.groupBy("batch", "low", "high").applyInPandas(
+    found = placed.groupBy("batch", "length", "low", "high").applyInPandas(
         lambda rows: _compare(rows, least), "node long, other long, links long"
     )
     found = checkpointed(found)
