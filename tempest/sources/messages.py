@@ -33,8 +33,11 @@ def decode_messages(records: DataFrame, payload: str = "payload") -> DataFrame:
     null then), 'bad_field' when a present, non-null field has the wrong form,
     else 'ok'. user is a JSON integer or a string of ASCII digits, as bigint;
     message a JSON string; rowtime the 'timestamp' text
-    ``yyyy-MM-dd HH:mm:ss[.f{1,3}]`` read as UTC. Missing fields give null.
+    ``yyyy-MM-dd HH:mm:ss[.f{1,3}]`` read as UTC. Missing fields give null. Of a
+    field name that an object repeats, the last value counts (the session is set
+    to allow it).
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(payload)
     trimmed = F.trim(text, F.lit(JSON_SPACE))
     # The parser stops at the end of the first value; as the only item of a list, the payload has to be one value.

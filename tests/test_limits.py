@@ -30,6 +30,12 @@ def test_only_one_json_object_is_a_message(spark):
     assert [found[k] for k in range(len(payloads))] == ["ok", "ok"] + ["broken"] * 5
 
 
+def test_a_repeated_field_name_keeps_its_last_value(spark):
+    rows = [(0, 0, '{"user":1,"user":2,"message":"a"}')]
+    found = decode_messages(spark.createDataFrame(rows, "topic_partition int, kafka_offset long, payload string")).first()
+    assert (found["status"], found["user"], found["message"]) == ("ok", 2, "a")
+
+
 def test_the_package_works_from_its_zip():
     code = f"import sys; sys.path.insert(0, {package_zip()!r}); import tempest.streaming.stateful as s; print(s.__file__)"
     shown = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd="/", check=True).stdout
