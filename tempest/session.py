@@ -82,12 +82,12 @@ def ship_to_executors(spark: SparkSession) -> None:
         _SHIPPED.add(context.applicationId)
 
 
-def read_if_there(spark: SparkSession, path: str):
+def read_if_there(spark: SparkSession, path: str, schema=None):
     """The Parquet table at ``path``, or None if there is none; any other error is raised."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -98,16 +98,26 @@ def write_once(df, path: str) -> None:
     """Write ``df`` as Parquet to ``path`` unless a committed copy is there already.
 
     Used for outputs keyed by a micro-batch id or a table version, which a
-    retry may write again: a committed copy (``_SUCCESS`` present) is kept,
-    otherwise the rows are appended to whatever an aborted attempt left, which
-    the commit protocol leaves without data files. Nothing is deleted.
+    retry may write again. A committed copy (``_SUCCESS`` present) is kept. An
+    attempt that broke off while its files were moved into place has left some
+    of the rows; only the others are added then. Rows are told apart by their
+    columns other than floating-point ones, whose sums can differ in the last
+    digit between attempts. Nothing is deleted.
     """
+    from functools import reduce
+
     from pyspark.errors import AnalysisException
 
+    spark = df.sparkSession
     try:
-        df.sparkSession.read.text(f"{path}/_SUCCESS")
+        spark.read.text(f"{path}/_SUCCESS")
         return
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+    left = read_if_there(spark, path, df.schema)
+    if left is not None and not left.isEmpty():
+        names = [field.name for field in df.schema if field.dataType.simpleString() not in ("double", "float")]
+        left = left.select(*(left[name].alias(f"left_{name}") for name in names))
+        df = df.join(left, reduce(lambda a, b: a & b, (df[name].eqNullSafe(left[f"left_{name}"]) for name in names)), "left_anti")
     df.write.mode("append").parquet(path)

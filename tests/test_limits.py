@@ -82,3 +82,17 @@ def test_csv_keeps_every_id(spark, tmp_path):
     found = read_readings_csv_stream(spark, path).writeStream.format("memory").queryName("csv_ids")
     found.trigger(availableNow=True).start().awaitTermination()
     assert {r["seq"]: r["id"] for r in spark.table("csv_ids").collect()} == dict(enumerate(ids))
+
+
+def test_a_half_written_attempt_is_completed(spark, tmp_path):
+    from tempest.session import write_once
+
+    rows = spark.createDataFrame([(k, None if k % 3 else "s", k / 3) for k in range(30)], "seq long, id string, total double")
+    path = tmp_path / "batch=0"
+    rows.where("seq < 12").write.parquet(str(path))
+    (path / "_SUCCESS").unlink()
+    for _ in range(2):
+        write_once(rows, str(path))
+        assert sorted(r["seq"] for r in spark.read.parquet(str(path)).collect()) == list(range(30))
+    write_once(rows, str(tmp_path / "batch=1"))
+    assert spark.read.parquet(str(tmp_path / "batch=1")).count() == 30
