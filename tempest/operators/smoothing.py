@@ -6,51 +6,37 @@ not associative (truncation, floating-point rounding), so it cannot be split
 into partial results and merged. It is however monotone in the previous state
 and halves any difference between two states.
 
-Phase 1 folds every (key, bucket) group in parallel (``tempest.operators.ordered``
-splits only keys with many rows). A key that is one group is folded exactly
-from its first reading. A bucket of a split key is folded twice, starting from
-the lowest and the highest state any reading could leave behind (the table's
-minimum and maximum). The true state is always between the two runs, so once
-they meet - typically after a few dozen rows - every later output of the
-bucket is exact whatever came before. Phase 2 takes, per split key, only the
-rows before that point plus the final state of each bucket that converged,
-and walks them in order from the key's first reading. Its input is about
-(buckets of split keys) x (rows to converge); a key's full history reaches
-phase 2 only if its buckets never converge.
+A key that is one group is folded from its first reading. A key with many rows
+is split into seq ranges (``tempest.operators.ordered``), and a range needs the
+state that the ranges before it leave:
+
+1. Each range is folded from the lowest and the highest finite state that any
+   reading could leave behind. After some sixty readings no more than two times
+   and three temperatures lie between the two runs, and each is followed to the
+   range's end. On a regular clock they never meet, so one is not enough.
+2. For each split key, the ranges are walked in order through those first
+   readings only; the state reached there tells which of the few ends is the true one.
+3. Every range is folded once, from its true state.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tempest.functions import celsius
 from tempest.operators.ordered import BUCKET, DEFAULT_ROWS_PER_BUCKET, Buckets, plan_buckets, prepare_scan
 from tempest.session import ship_to_executors
 
-PHASE1_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField(BUCKET, T.LongType()),
-    T.StructField("ts_ms", T.LongType()),
-    T.StructField("celsius", T.DoubleType()),
-    T.StructField("out_ts", T.LongType()),
-    T.StructField("out_c", T.DoubleType()),
-    T.StructField("resolved", T.BooleanType()),
-    T.StructField("is_last", T.BooleanType()),
-    T.StructField("whole", T.BooleanType()),
-])
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("ts_ms", T.LongType()),
-    T.StructField("celsius", T.DoubleType()),
-])
+OUTPUT = "seq long, id string, ts_ms long, celsius double"
+SUMMARY = (
+    f"id string, {BUCKET} long, ts_ms array<long>, celsius array<double>, beyond double, "
+    "ts_from array<long>, ts_to array<long>, c_from array<double>, c_to array<double>"
+)
 
 
 def half(total: int) -> int:
@@ -63,52 +49,101 @@ def smooth_step(state_ts: int, state_c: float, ts: int, c: float) -> tuple[int,
     return half(state_ts + ts), (state_c + c) / 2
 
 
-def _phase1(bounds: tuple[int, int, float, float]):
-    ts_lo, ts_hi, c_lo, c_hi = bounds
+def few_between(low: tuple[int, float], high: tuple[int, float]) -> tuple[list[int], list[float]] | None:
+    """All times and all temperatures from one state to another, or None if there are more than two or three."""
+    if high[0] - low[0] > 1:
+        return None
+    heat = [low[1]]
+    while heat[-1] < high[1] and len(heat) < 3:
+        heat.append(math.nextafter(heat[-1], math.inf))
+    return (list(range(low[0], high[0] + 1)), heat) if heat[-1] == high[1] else None
+
+
+class RangeSummary:
+    """What one range of a split key does to the state that enters it."""
+
+    def __init__(self, low: tuple[int, float], high: tuple[int, float]):
+        self.low, self.high = low, high
+        self.times, self.heats = [], []  # the readings until few states are left
+        self.beyond = 0.0  # sum of the infinite readings: an infinite state stays so, or becomes NaN
+        self.starts, self.ends = ([], []), ([], [])
+
+    def add(self, ts: int, c: float) -> None:
+        if not math.isfinite(c):
+            self.beyond += c
+        if self.starts[0]:
+            self.ends = [half(t + ts) for t in self.ends[0]], [(heat + c) / 2 for heat in self.ends[1]]
+            return
+        self.times.append(ts)
+        self.heats.append(c)
+        self.low, self.high = smooth_step(*self.low, ts, c), smooth_step(*self.high, ts, c)
+        self.starts = self.ends = few_between(self.low, self.high) or ([], [])
+
+    def row(self) -> tuple:
+        return self.times, self.heats, self.beyond, self.starts[0], self.ends[0], self.starts[1], self.ends[1]
+
+
+def _summaries(low: tuple[int, float], high: tuple[int, float]):
+    names = [part.split()[0] for part in SUMMARY.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        a_t, a_c, b_t, b_c, met = ts_lo, c_lo, ts_hi, c_hi, False
+        group, summary = None, None
         for pdf in batches:
-            ids, bks = pdf["id"].tolist(), pdf[BUCKET].tolist()
-            tss, cs, whole = pdf["ts_ms"].tolist(), pdf["celsius"].tolist(), pdf["whole"].tolist()
-            n = len(ids)
-            out_t, out_c, resolved = [0] * n, [0.0] * n, [False] * n
-            for i in range(n):
-                k = (ids[i], bks[i])
-                if k != key:
-                    key = k
-                    if whole[i]:
-                        # The group holds the whole key: its first reading passes through.
-                        a_t, a_c = b_t, b_c = tss[i], cs[i]
-                        met = True
-                        out_t[i], out_c[i], resolved[i] = a_t, a_c, True
-                        continue
-                    a_t, a_c, b_t, b_c, met = ts_lo, c_lo, ts_hi, c_hi, False
-                a_t, a_c = smooth_step(a_t, a_c, tss[i], cs[i])
-                if not met:
-                    b_t, b_c = smooth_step(b_t, b_c, tss[i], cs[i])
-                    met = a_t == b_t and a_c == b_c
-                out_t[i], out_c[i], resolved[i] = a_t, a_c, met
-            yield pdf.assign(out_ts=out_t, out_c=out_c, resolved=resolved)[PHASE1_SCHEMA.names]
+            done = []
+            for key, bucket, ts, c in zip(*(pdf[name].tolist() for name in ("id", BUCKET, "ts_ms", "celsius"))):
+                if (key, bucket) != group:
+                    if group is not None:
+                        done.append((*group, *summary.row()))
+                    group, summary = (key, bucket), RangeSummary(low, high)
+                summary.add(ts, c)
+            yield pd.DataFrame(done, columns=names)
+        if group is not None:
+            yield pd.DataFrame([(*group, *summary.row())], columns=names)
 
     return run
 
 
-def _phase2(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values([BUCKET, "seq"])
-    seqs, ids = pdf["seq"].tolist(), pdf["id"].tolist()
-    tss, cs = pdf["ts_ms"].tolist(), pdf["celsius"].tolist()
-    res, o_t, o_c = pdf["resolved"].tolist(), pdf["out_ts"].tolist(), pdf["out_c"].tolist()
-    state = None
-    rows = []
-    for i in range(len(seqs)):
-        if res[i]:
-            state = (o_t[i], o_c[i])
-            continue
-        state = (tss[i], cs[i]) if state is None else smooth_step(state[0], state[1], tss[i], cs[i])
-        rows.append((seqs[i], ids[i], state[0], state[1]))
-    return pd.DataFrame(rows, columns=OUTPUT_SCHEMA.names)
+def _walk(ranges: pd.DataFrame) -> pd.DataFrame:
+    """The state that enters each range of one key but the first, as a row that comes before the range's readings."""
+    state, entering = None, []
+    for part in ranges.sort_values(BUCKET).itertuples(index=False, name=None):
+        key, bucket, times, heats, beyond, ts_from, ts_to, c_from, c_to = part
+        if state is not None:
+            entering.append((bucket, key, *state, 0))
+        endless = state is not None and not math.isfinite(state[1])
+        c_after = state[1] + beyond if endless else None
+        for ts, c in zip(times, heats):
+            state = (int(ts), float(c)) if state is None else smooth_step(*state, int(ts), float(c))
+        if len(ts_from):
+            ts_after = ts_to[list(ts_from).index(state[0])]
+            state = int(ts_after), float(c_after if endless else c_to[list(c_from).index(state[1])])
+    return pd.DataFrame(entering, columns=["seq", "id", "ts_ms", "celsius", "side"])
+
+
+def _entering_states(df: DataFrame, buckets: Buckets, slots: int) -> DataFrame:
+    """Rows (side 0) with the state that enters each range of the split keys of ``df``."""
+    split = df.filter(~buckets.whole_key())
+    finite = F.when(F.abs("celsius") < F.lit(math.inf), F.col("celsius"))
+    least = split.agg(F.min("ts_ms"), F.max("ts_ms"), F.min(finite), F.max(finite)).first()
+    if least[0] is None:
+        return split
+    low, high = (least[0], least[2] or 0.0), (least[1], least[3] or 0.0)
+    rows = prepare_scan(split, ["id"], buckets, partitions=slots).sortWithinPartitions("id", BUCKET, "seq")
+    ranges = rows.select("id", BUCKET, "ts_ms", "celsius").mapInPandas(_summaries(low, high), SUMMARY)
+    return ranges.groupBy("id").applyInPandas(_walk, f"{OUTPUT}, side int")
+
+
+def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    group = state = None
+    for pdf in batches:
+        times, heats = [], []
+        for key, bucket, ts, c in zip(*(pdf[name].tolist() for name in ("id", BUCKET, "ts_ms", "celsius"))):
+            state = smooth_step(*state, ts, c) if (key, bucket) == group else (ts, c)
+            group = key, bucket
+            times.append(state[0])
+            heats.append(state[1])
+        smoothed = pdf.assign(ts_ms=times, celsius=heats)
+        yield smoothed.loc[smoothed["side"] == 1, ["seq", "id", "ts_ms", "celsius"]]
 
 
 def smooth(
@@ -122,29 +157,17 @@ def smooth(
     ``readings`` are valid readings (raw Fahrenheit); redelivered copies are
     dropped here. ``buckets`` overrides the planned split (for tests).
     """
-    ship_to_executors(readings.sparkSession)
-    df = readings.select("seq", "id", "ts_ms", celsius("temperature").alias("celsius"))
+    spark = readings.sparkSession
+    ship_to_executors(spark)
+    df = readings.select("seq", "id", "ts_ms", celsius("temperature").alias("celsius"), F.lit(1).alias("side"))
     buckets = buckets or plan_buckets(df, "seq", rows_per_bucket, "id", seq_stats)
-    slots = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = prepare_scan(df, ["id"], buckets, partitions=slots).withColumn("whole", buckets.whole_key())
-    row = df.agg(F.min("ts_ms"), F.max("ts_ms"), F.min("celsius"), F.max("celsius")).first()
-    if row is None or row[0] is None:
-        return readings.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
-    bounds = (int(row[0]), int(row[1]), float(row[2]), float(row[3]))
-    w = Window.partitionBy("id", BUCKET).orderBy("seq")
-    ordered = df.withColumn("is_last", F.lead("seq").over(w).isNull()).sortWithinPartitions("id", BUCKET, "seq")
-    cols = ["seq", "id", BUCKET, "ts_ms", "celsius", "is_last", "whole"]
-    phase1 = ordered.select(*cols).mapInPandas(_phase1(bounds), PHASE1_SCHEMA)
-    exact = phase1.filter("resolved").select(
-        "seq", "id", F.col("out_ts").alias("ts_ms"), F.col("out_c").alias("celsius")
-    )
-    if buckets.key is not None and not buckets.hot:
-        # No key is split: every group starts at its key's first reading and is exact.
-        return exact
-    # Only split keys need the second phase; fold just their groups again to get the prefixes.
-    split = ordered.filter(~F.col("whole")).select(*cols).mapInPandas(_phase1(bounds), PHASE1_SCHEMA)
-    prefixes = split.filter(~F.col("resolved") | F.col("is_last"))
-    return exact.unionByName(prefixes.groupBy("id").applyInPandas(_phase2, OUTPUT_SCHEMA))
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets.key is None or buckets.hot:
+        # A range's seq bound stands for its entering state, which sorts before a reading of that seq.
+        df = df.unionByName(_entering_states(df, buckets, slots))
+    rows = prepare_scan(df, ["id"], buckets, ["seq", "side"], partitions=slots)
+    rows = rows.sortWithinPartitions("id", BUCKET, "seq", "side")
+    return rows.select("seq", "id", BUCKET, "ts_ms", "celsius", "side").mapInPandas(_fold, OUTPUT)
 
 
 def last_smoothed(smoothed: DataFrame) -> DataFrame:

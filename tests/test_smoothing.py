@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same
 
 from tempest.operators.ordered import Buckets
-from tempest.operators.smoothing import half, smooth
+from tempest.operators.smoothing import RangeSummary, half, smooth
 from tempest.plans import smoothing
 
 
@@ -48,3 +48,17 @@ def test_tiny_buckets_match_brute_force(spark):
     got = {r["seq"]: (r["id"], r["ts_ms"], r["celsius"]) for r in smooth(df, buckets=Buckets("seq", 9, "id", ("a", "b"))).collect()}
     want = brute_force([(s, k, t, (f - 32) * (5.0 / 9.0)) for s, k, t, f in rows])
     assert got == want
+
+
+@pytest.mark.parametrize("heat", [lambda i: 71.3, lambda i: 60 + i % 11 / 7, lambda i: float("inf") if i == 2500 else i % 90 - 40.0])
+def test_a_regular_clock_leaves_few_readings_to_walk(spark, heat):
+    """Made-up readings every 1,000 ms: the runs from both bounds never meet, but few states stay between them."""
+    rows = [(i, "a", 1_700_000_000_000 + 1000 * i, heat(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, temperature double")
+    got = {r["seq"]: (r["id"], r["ts_ms"], r["celsius"]) for r in smooth(df, buckets=Buckets("seq", 500, "id", ("a",))).collect()}
+    plain = [(s, k, t, (f - 32) * (5.0 / 9.0)) for s, k, t, f in rows]
+    assert got == brute_force(plain)
+    summary = RangeSummary((0, -50.0), (2_000_000_000_000, 90.0))
+    for _, _, ts, c in plain[:2000]:
+        summary.add(ts, c)
+    assert len(summary.times) < 200
