@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.functions import celsius, epoch_window_start
@@ -12,15 +12,21 @@ from tempest.operators.alerts import READING_COLS, interleaved
 from tempest.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET,
     boundary_rows,
+    column_stats,
     last_value_so_far,
+    next_row,
     plan_buckets,
     prepare_scan,
     previous_row,
+    running_max_before,
 )
 from tempest.operators.rules import latest_per_key
 from tempest.session import read_if_there
 from tempest.sources.readings import drop_redelivered
 
+DAY_MS = 86_400_000
+GLITCHES = "seq long, id string, ts_ms long, temperature double, before double, after double, glitch boolean"
+
 
 def danger_incidents(
     readings: DataFrame, thresholds: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -125,3 +131,108 @@ def repaired_window_counts(spark: SparkSession, counts: DataFrame, repairs_path:
         "id", "start_ms", (F.col("start_ms") + size_ms).alias("end_ms"), "streamed", "added",
         (F.col("streamed") + F.col("added")).alias("cnt"),
     )
+
+
+def glitches(
+    readings: DataFrame, limit: float = 5.0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Every reading once, with its neighbours' temperatures and whether it is a glitch.
+
+    A glitch is more than ``limit`` above both neighbours, or below both, while
+    they differ by no more than that. Neighbours are those in event time (then
+    seq), so a late arrival stands in its place. A sensor's first and last
+    readings are none. Output: seq, id, ts_ms, temperature, before, after, glitch.
+    """
+    df = readings.select(*READING_COLS)
+    order = ["ts_ms", "seq"]
+    buckets = plan_buckets(df, "ts_ms", rows_per_bucket, "id")
+    raw = boundary_rows(df, buckets)
+    df = prepare_scan(df, ["id"], buckets, order)
+    df = previous_row(df, ["id"], order, ["temperature"], "prev", raw=raw)
+    df = next_row(df, ["id"], order, ["temperature"], "next", raw=raw)
+    df = df.select(*READING_COLS, F.col("prev.temperature").alias("before"), F.col("next.temperature").alias("after"))
+
+    def difference(a: str, b: str) -> Column:
+        # Infinite less infinite is NaN, which Spark ranks above every number.
+        return F.nanvl(F.col(a) - F.col(b), F.lit(None).cast("double"))
+
+    over, under = difference("temperature", "before"), difference("temperature", "after")
+    away = ((over > limit) & (under > limit)) | ((over < -limit) & (under < -limit))
+    return df.withColumn("glitch", F.coalesce(away & (F.abs(difference("before", "after")) <= limit), F.lit(False)))
+
+
+def split_glitches(readings: DataFrame, path: str, limit: float = 5.0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Write the readings to ``path``, those without glitches under ``glitch=false``, and return the glitches."""
+    glitches(readings, limit, rows_per_bucket).write.partitionBy("glitch").parquet(path)
+    stored = readings.sparkSession.read.schema(GLITCHES).parquet(path)
+    return stored.filter("glitch").drop("glitch")
+
+
+def uptime_daily(readings: DataFrame, ttl_ms: int = 1_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """How long each sensor was silent on each UTC day: id, day, observed_ms, silent_ms, longest_silence_ms.
+
+    A reading covers the ``ttl_ms`` from its event time on. A sensor is observed
+    from its first reading to the last reading of any sensor, so a dead one
+    goes on being silent. Silences are cut at midnight.
+    """
+    times = readings.select("id", "ts_ms")
+    stats = column_stats(times, "ts_ms")
+    end = F.lit(stats[1] if stats else 0).cast("long")
+    buckets = plan_buckets(times, "ts_ms", rows_per_bucket, "id", stats)
+    df = next_row(prepare_scan(times, ["id"], buckets, "ts_ms"), ["id"], "ts_ms", ["ts_ms"], "next", raw=boundary_rows(times, buckets))
+    silences = df.select("id", (F.col("ts_ms") + ttl_ms).alias("start"), F.coalesce("next.ts_ms", end).alias("stop"))
+    observed = times.groupBy("id").agg(F.min("ts_ms").alias("start")).withColumn("stop", end)
+
+    def by_day(spans: DataFrame, kind: str) -> DataFrame:
+        """The part of each span (``start`` included, ``stop`` not) on each day that it touches."""
+        first, last = (epoch_window_start(moment, DAY_MS) for moment in ("start", F.col("stop") - 1))
+        days = spans.filter("start < stop").select("*", F.explode(F.sequence(first, last, F.lit(DAY_MS).cast("long"))).alias("midnight"))
+        part = F.least("stop", F.col("midnight") + DAY_MS) - F.greatest("start", "midnight")
+        return days.select("id", "midnight", F.lit(kind).alias("kind"), part.alias("length"))
+
+    silent = F.when(F.col("kind") == "silent", F.col("length")).otherwise(0)
+    return by_day(observed, "observed").unionByName(by_day(silences, "silent")).groupBy("id", "midnight").agg(
+        F.sum(F.when(F.col("kind") == "observed", F.col("length"))).alias("observed_ms"),
+        F.sum(silent).alias("silent_ms"),
+        F.max(silent).alias("longest_silence_ms"),
+    ).select(
+        "id", F.date_from_unix_date((F.col("midnight") / DAY_MS).cast("int")).alias("day"),
+        "observed_ms", "silent_ms", "longest_silence_ms",
+    )
+
+
+def watermark_backtest(
+    readings: DataFrame, delays_ms: Sequence[int], size_ms: int = 30_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seq_stats: tuple[int, int, int] | None = None,
+) -> DataFrame:
+    """What windowed counts would lose under each watermark delay.
+
+    One pass serves all delays: a reading's lag behind the largest event time
+    before it tells under which of them it is late. Output: delay_ms, readings,
+    late, and of all counts (``counts``) those that miss some readings
+    (``short_counts``) or all of them (``lost_counts``).
+    """
+    delays = sorted({int(delay) for delay in delays_ms})
+    if not delays:
+        raise ValueError("a backtest needs a delay")
+    df = readings.select("seq", "id", "ts_ms")
+    buckets = plan_buckets(df, "seq", rows_per_bucket, None, seq_stats)
+    df = running_max_before(prepare_scan(df, [], buckets), [], "seq", "ts_ms", "max_before", raw=boundary_rows(df, buckets))
+    start = epoch_window_start("ts_ms", size_ms)
+    lag = F.col("max_before") - start - size_ms
+    late = [F.count_if(F.coalesce(lag >= delay, F.lit(False))).alias(f"late_{k}") for k, delay in enumerate(delays)]
+    windows = df.groupBy("id", start.alias("start_ms")).agg(F.count(F.lit(1)).alias("n"), *late)
+
+    def outcome(k: int, delay: int) -> Column:
+        missed = F.col(f"late_{k}")
+        return F.struct(
+            F.lit(delay).cast("long").alias("delay_ms"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("readings"),
+            F.coalesce(F.sum(missed), F.lit(0)).alias("late"),
+            F.count(F.lit(1)).alias("counts"),
+            F.count_if((missed > 0) & (missed < F.col("n"))).alias("short_counts"),
+            F.count_if(missed == F.col("n")).alias("lost_counts"),
+        )
+
+    outcomes = [outcome(k, delay).alias(f"outcome_{k}") for k, delay in enumerate(delays)]
+    return windows.agg(*outcomes).select(F.inline(F.array(*[f"outcome_{k}" for k in range(len(delays))])))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempest.operators import runs
+from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from tempest.operators.windows import window_start_ts
 from tempest.sources.messages import decode_messages
 from tempest.sources.tables import read_table
@@ -69,3 +71,23 @@ WITH {MESSAGE_DECODE_CTE}
 SELECT "user", time_bucket(INTERVAL 1 MINUTE, rowtime) AS window_start, count(*) AS cnt, count(message) AS with_message
 FROM decoded WHERE status = 'ok' AND "user" IS NOT NULL AND rowtime IS NOT NULL GROUP BY 1, 2
 """
+
+
+def user_sessions(
+    spark: SparkSession, base: str, gap_ms: int = 30 * 60_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Each user's sessions of messages, counting what the producer sent again once."""
+    decoded = decode_messages(read_table(spark, base, "messages")).filter(F.col("status") == "ok")
+    return runs.user_sessions(decoded, gap_ms, rows_per_bucket)
+
+
+USER_SESSIONS_SQL = f"""
+WITH {MESSAGE_DECODE_CTE},
+s AS (SELECT "user", rowtime, message, count(*) AS records FROM decoded
+      WHERE status = 'ok' AND "user" IS NOT NULL AND rowtime IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, coalesce(rowtime - lag(rowtime) OVER (PARTITION BY "user" ORDER BY rowtime) <= INTERVAL 30 MINUTE, false) AS goes_on FROM s),
+r AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY "user" ORDER BY rowtime) AS run FROM g)
+SELECT "user", min(rowtime) AS session_start, max(rowtime) AS session_end, count(*) AS messages,
+       (sum(records) - count(*))::BIGINT AS resent
+FROM r GROUP BY "user", run
+"""

@@ -10,11 +10,13 @@ from tempest.operators import monitoring as ops
 from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from tempest.plans.alerts import readings_and_stats
 from tempest.plans.sensor_windows import VALID_READINGS_CTE
+from tempest.session import scratch_path
 from tempest.sources.readings import valid_readings
 from tempest.sources.tables import read_table
 
 # Degrees Fahrenheit.
 CANDIDATE_RULES = (0.5, 0.9, 1.2, 1.5, 5.0)
+CANDIDATE_DELAYS_MS = (1_000, 5_000, 10_000, 60_000)
 
 
 def danger_incidents(spark: SparkSession, base: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -67,3 +69,69 @@ j AS (SELECT id, arg_max(threshold, seq) AS rule FROM jump_rules WHERE threshold
 SELECT id, coalesce(readings, 0) AS readings, last_ts_ms, threshold, rule
 FROM r FULL JOIN t USING (id) FULL JOIN j USING (id)
 """
+
+
+def sensor_glitches(
+    spark: SparkSession, base: str, path: str | None = None, limit: float = 5.0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Single faulty readings that jump away and straight back.
+
+    All readings are written to ``path`` (by default a new folder under
+    ``spark.checkpoint.dir``), those without glitches under ``glitch=false``.
+    """
+    readings = valid_readings(read_table(spark, base, "readings"))
+    return ops.split_glitches(readings, path or scratch_path(spark, "readings-by-glitch"), limit, rows_per_bucket)
+
+
+SENSOR_GLITCHES_SQL = f"""
+WITH {VALID_READINGS_CTE},
+n AS (SELECT seq, id, ts_ms, temperature, lag(temperature) OVER w AS before, lead(temperature) OVER w AS after
+      FROM valid WINDOW w AS (PARTITION BY id ORDER BY ts_ms, seq)),
+d AS (SELECT *, temperature - before AS over, temperature - after AS under, before - after AS apart FROM n)
+SELECT seq, id, ts_ms, temperature, before, after FROM d
+WHERE NOT isnan(over) AND NOT isnan(under) AND NOT isnan(apart) AND abs(apart) <= 5.0
+  AND ((over > 5.0 AND under > 5.0) OR (over < -5.0 AND under < -5.0))
+"""
+
+
+def sensor_uptime_daily(
+    spark: SparkSession, base: str, ttl_ms: int = 1_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Each sensor's silent time on each day since its first reading, also after its last."""
+    return ops.uptime_daily(valid_readings(read_table(spark, base, "readings")), ttl_ms, rows_per_bucket)
+
+
+SENSOR_UPTIME_DAILY_SQL = f"""
+WITH {VALID_READINGS_CTE},
+e AS (SELECT max(ts_ms) AS stop FROM valid),
+s AS (SELECT id, ts_ms + 1000 AS a, coalesce(lead(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms), stop) AS b FROM valid, e),
+o AS (SELECT id, min(ts_ms) AS a, any_value(stop) AS b FROM valid, e GROUP BY id),
+spans AS (SELECT *, false AS seen FROM s WHERE a < b UNION ALL SELECT *, true FROM o WHERE a < b),
+days AS (SELECT *, unnest(range(floor(a / 86400000)::BIGINT, floor((b - 1) / 86400000)::BIGINT + 1)) AS d FROM spans),
+parts AS (SELECT id, d, seen, least(b, (d + 1) * 86400000) - greatest(a, d * 86400000) AS part FROM days)
+SELECT id, DATE '1970-01-01' + d::INT AS day, sum(part) FILTER (WHERE seen)::BIGINT AS observed_ms,
+       coalesce(sum(part) FILTER (WHERE NOT seen), 0)::BIGINT AS silent_ms,
+       coalesce(max(part) FILTER (WHERE NOT seen), 0) AS longest_silence_ms
+FROM parts GROUP BY id, d
+"""
+
+
+def watermark_backtest(
+    spark: SparkSession, base: str, delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """What the 30-second window counts would have lost under each watermark delay, to choose one by."""
+    readings, stats = readings_and_stats(spark, base)
+    return ops.watermark_backtest(readings, delays_ms, rows_per_bucket=rows_per_bucket, seq_stats=stats)
+
+
+WATERMARK_BACKTEST_SQL = f"""
+WITH {VALID_READINGS_CTE},
+m AS (SELECT id, floor(ts_ms / 30000)::BIGINT * 30000 AS start_ms,
+             max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM valid),
+c AS (SELECT unnest({list(CANDIDATE_DELAYS_MS)}::BIGINT[]) AS delay_ms),
+w AS (SELECT delay_ms, id, start_ms, count(start_ms) AS n, count(*) FILTER (WHERE start_ms + 30000 <= top - delay_ms) AS late
+      FROM c LEFT JOIN m ON true GROUP BY ALL)
+SELECT delay_ms, sum(n)::BIGINT AS readings, sum(late)::BIGINT AS late, count(*) FILTER (WHERE n > 0) AS counts,
+       count(*) FILTER (WHERE late > 0 AND late < n) AS short_counts, count(*) FILTER (WHERE n > 0 AND late = n) AS lost_counts
+FROM w GROUP BY delay_ms
+"""

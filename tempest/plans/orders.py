@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tempest import schemas
 from tempest.operators.asof import DEFAULT_MAX_BROADCAST_ROWS, asof_join, snapshot
+from tempest.operators.ordered import DEFAULT_ROWS_PER_BUCKET
+from tempest.operators.runs import customer_versions
+from tempest.session import scratch_path
 from tempest.sources import catalog
 from tempest.sources.tables import read_table, table_path
 
@@ -158,3 +161,28 @@ SELECT currency, arg_max(rate, (version_time, seq)) AS rate, max(version_time) A
        arg_max(seq, (version_time, seq)) AS seq
 FROM rates WHERE version_time <= TIMESTAMP '2026-06-02 12:00:00' GROUP BY currency
 """
+
+
+def customer_history(
+    spark: SparkSession, base: str, path: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Each customer's names and countries with the times from and to which they held.
+
+    The history is written to ``path``, by default a new folder under ``spark.checkpoint.dir``.
+    """
+    path = path or scratch_path(spark, "customer-history")
+    customer_versions(read_table(spark, base, "customer_orders"), rows_per_bucket).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, c_id, order_time, trim(c_name) AS n, upper(trim(c_country)) AS c FROM customer_orders),
+k AS (SELECT *, last_value(n IGNORE NULLS) OVER w AS name, last_value(c IGNORE NULLS) OVER w AS country
+      FROM o WINDOW w AS (PARTITION BY c_id ORDER BY order_time, order_id)),
+f AS (SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR country IS DISTINCT FROM lag(country) OVER w AS opening
+      FROM k WINDOW w AS (PARTITION BY c_id ORDER BY order_time, order_id)),
+v AS (SELECT *, count(*) FILTER (WHERE opening) OVER (PARTITION BY c_id ORDER BY order_time, order_id) AS version FROM f)
+SELECT c_id, version, any_value(name) AS name, any_value(country) AS country, min(order_time) AS valid_from,
+       lead(min(order_time)) OVER (PARTITION BY c_id ORDER BY version) AS valid_to, count(*) AS orders
+FROM v GROUP BY c_id, version
+"""

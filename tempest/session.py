@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, staged tables and lineage cuts live under it, so on a
     cluster it must be shared storage that every executor and a restarted
-    driver can reach.
+    driver can reach. Only a local session without that setting gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running stateful jobs"
-        )
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tempest-checkpoint-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -57,7 +60,6 @@ _SHIPPED: set[str] = set()
 
 def package_zip() -> str:
     """Zip this package into a new folder of the driver's and return the file's path."""
-    import tempfile
     import zipfile
     from pathlib import Path
 

@@ -5,11 +5,16 @@ from compare import assert_same
 
 from tempest import schemas
 from tempest.operators.monitoring import danger_incidents, jump_rule_backtest
-from tempest.plans import monitoring
+from tempest.plans import messages, monitoring, orders
 
 SPLIT = [
     (monitoring.danger_incidents, monitoring.DANGER_INCIDENTS_SQL),
     (monitoring.jump_rule_backtest, monitoring.JUMP_RULE_BACKTEST_SQL),
+    (monitoring.sensor_glitches, monitoring.SENSOR_GLITCHES_SQL),
+    (monitoring.sensor_uptime_daily, monitoring.SENSOR_UPTIME_DAILY_SQL),
+    (monitoring.watermark_backtest, monitoring.WATERMARK_BACKTEST_SQL),
+    (messages.user_sessions, messages.USER_SESSIONS_SQL),
+    (orders.customer_history, orders.CUSTOMER_HISTORY_SQL),
 ]
 
 
