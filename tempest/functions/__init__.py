@@ -7,6 +7,7 @@ from tempest.functions.columns import (
     digits_to_int,
     epoch_window_start,
     parse_coded_line,
+    proper_sensor_id,
     sensor_number,
     tags_for,
     utc_day,
@@ -19,6 +20,7 @@ __all__ = [
     "digits_to_int",
     "epoch_window_start",
     "parse_coded_line",
+    "proper_sensor_id",
     "sensor_number",
     "tags_for",
     "utc_day",

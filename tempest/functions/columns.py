@@ -88,3 +88,9 @@ def utc_day(ts_ms: str | Column = "ts_ms") -> Column:
 def utc_timestamp(text: str | Column) -> Column:
     """Zone-less timestamp text read as UTC (null when it is not a valid timestamp)."""
     return F.concat(_col(text), F.lit("Z")).try_cast("timestamp")
+
+
+def proper_sensor_id(sensor_id: str | Column = "id") -> Column:
+    """The id as ``sensor_<number>`` when it differs from that only in outer spaces, case, '-' or leading zeros, else null."""
+    spelled = r"^ *[sS][eE][nN][sS][oO][rR][_-]0*([0-9]+) *\z"
+    return F.when(_col(sensor_id).rlike(spelled), F.concat(F.lit("sensor_"), F.regexp_extract(_col(sensor_id), spelled, 1)))

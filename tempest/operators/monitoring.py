@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.functions import celsius, epoch_window_start
-from tempest.operators.alerts import READING_COLS, interleaved
+from tempest.functions import celsius, epoch_window_start, proper_sensor_id
+from tempest.operators.alerts import READING_COLS, danger_alerts, interleaved
 from tempest.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET,
     boundary_rows,
@@ -236,3 +236,26 @@ def watermark_backtest(
 
     outcomes = [outcome(k, delay).alias(f"outcome_{k}") for k, delay in enumerate(delays)]
     return windows.agg(*outcomes).select(F.inline(F.array(*[f"outcome_{k}" for k in range(len(delays))])))
+
+
+def misspelled_ids(readings: DataFrame) -> DataFrame:
+    """The readings' ids that stand for another, proper one: id, sensor."""
+    ids = readings.select("id").distinct().withColumn("sensor", proper_sensor_id())
+    return ids.filter(F.col("sensor") != F.col("id"))
+
+
+def misnamed_alerts(
+    readings: DataFrame, thresholds: DataFrame, misspelled: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Danger that went unseen because a reading came under a misspelled id: seq, id, sensor, ts_ms, celsius, threshold.
+
+    ``misspelled`` maps ids to proper ones (id, sensor). The proper id's threshold
+    in force applies. Readings that are above a threshold stored under the
+    misspelled id itself were reported already and are left out.
+    """
+    misnamed = readings.join(misspelled, "id")
+    seen = danger_alerts(misnamed.drop("sensor"), thresholds, rows_per_bucket).select("seq")
+    renamed = misnamed.drop("id").withColumnRenamed("sensor", "id")
+    found = danger_alerts(renamed, thresholds, rows_per_bucket).withColumnRenamed("id", "sensor")
+    stored = drop_redelivered(misnamed.select("seq", "id"))
+    return found.join(seen, "seq", "left_anti").join(stored, "seq").select("seq", "id", "sensor", "ts_ms", "celsius", "threshold")

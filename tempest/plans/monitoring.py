@@ -135,3 +135,28 @@ SELECT delay_ms, sum(n)::BIGINT AS readings, sum(late)::BIGINT AS late, count(*)
        count(*) FILTER (WHERE late > 0 AND late < n) AS short_counts, count(*) FILTER (WHERE n > 0 AND late = n) AS lost_counts
 FROM w GROUP BY delay_ms
 """
+
+
+def misnamed_sensor_alerts(
+    spark: SparkSession, base: str, path: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Danger alerts missed because a gateway misspelled the sensor's id.
+
+    All misspelled ids are written to ``path`` with their proper ids, by
+    default to a new folder under ``spark.checkpoint.dir``.
+    """
+    readings = valid_readings(read_table(spark, base, "readings"))
+    path = path or scratch_path(spark, "misspelled-ids")
+    ops.misspelled_ids(readings).write.parquet(path)
+    return ops.misnamed_alerts(readings, read_table(spark, base, "thresholds"), spark.read.parquet(path), rows_per_bucket)
+
+
+MISNAMED_SENSOR_ALERTS_SQL = f"""
+WITH {VALID_READINGS_CTE},
+m AS (SELECT *, 'sensor_' || regexp_extract(lower(id), '^ *sensor[_-]0*([0-9]+) *$', 1) AS sensor, (temperature - 32) * (5::DOUBLE / 9::DOUBLE) AS celsius
+      FROM valid WHERE regexp_full_match(id, ' *[sS][eE][nN][sS][oO][rR][_-][0-9]+ *')),
+t AS (SELECT DISTINCT seq, id, threshold FROM thresholds WHERE threshold IS NOT NULL),
+p AS (SELECT m.*, t.threshold FROM m ASOF JOIN t ON m.sensor = t.id AND m.seq >= t.seq WHERE m.sensor <> m.id),
+o AS (SELECT p.*, t.threshold AS own FROM p ASOF LEFT JOIN t ON p.id = t.id AND p.seq >= t.seq)
+SELECT seq, id, sensor, ts_ms, celsius, threshold FROM o WHERE celsius > threshold AND NOT coalesce(celsius > own, false)
+"""
