@@ -65,3 +65,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
             assert_same(fn(spark, folder), folder, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_the_state_of_one_frequent_code_is_spread_over_tasks(spark, tmp_path):
+    from tempest.streaming import jobs
+
+    minutes = range(60, 180, 10)
+    lines = spark.createDataFrame([(k, f"a|{k * 60_000}") for k in minutes], "seq long, line string")
+    lines.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    feeds = [spark.readStream.schema("seq long, line string").parquet(str(tmp_path / "feed")) for _ in range(2)]
+    jobs.run_to_files(jobs.coded_interval_join_stream(*feeds), str(tmp_path / "out"), str(tmp_path / "state"))
+    pairs = spark.read.parquet(str(tmp_path / "out")).select("l_seq", "r_seq").collect()
+    assert sorted(map(tuple, pairs)) == [(a, b) for a in minutes for b in minutes if abs(a - b) <= 60]
+    state = spark.read.format("statestore").option("joinSide", "right").load(str(tmp_path / "state"))
+    assert state.select("partition_id").distinct().count() > 1
