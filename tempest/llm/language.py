@@ -24,8 +24,6 @@ ORDER = 4
 # Hashes of one order, over all languages: at most so many entries of 12 bytes each.
 SLOTS = 1 << 22
 FACTOR = 1_000_003
-# Labelled documents that rejection is calibrated on, at most; the models do not learn from them.
-CALIBRATION_ROWS = 4_000
 # The share of right texts that calibration lets a model reject.
 REJECTED_SHARE = 0.005
 # Characters worked on at a time.
@@ -165,25 +163,43 @@ class LanguageModels:
         return np.array([self.limits.get(name, np.inf) for name in self.languages])
 
 
+def _different_runs(runs: np.ndarray) -> tuple[str, np.ndarray]:
+    """The different runs, one after the other as text, and how often each occurs."""
+    if runs.size and runs.max() < 1 << 16:
+        # Four such characters fit into one number, which sorts much faster than bytes.
+        packed, number = np.unique(_packed(runs, 16), return_counts=True)
+        codes = (packed[:, None] >> np.arange(16 * (ORDER - 1), -1, -16, dtype=np.uint64)) & np.uint64(0xFFFF)
+        return codes.astype("<u4").tobytes().decode("utf-32-le"), number
+    unique, number = np.unique(runs.view(f"V{4 * ORDER}").ravel(), return_counts=True)
+    return unique.tobytes().decode("utf-32-le"), number
+
+
+def _packed(runs: np.ndarray, bits: int) -> np.ndarray:
+    packed = np.zeros(len(runs), np.uint64)
+    for k in range(ORDER):
+        packed = (packed << np.uint64(bits)) | runs[:, k].astype(np.uint64)
+    return packed
+
+
 def _count_runs(docs: DataFrame) -> DataFrame:
-    """(language, run, n) over whole texts, counted within every batch before anything is shuffled."""
+    """(half, language, run, n) over whole texts, counted within every batch before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = np.array(batch.column("language").to_pylist(), np.int64)
+            # Each half of a language's texts is counted apart.
+            groups = np.array(batch.column("language").to_pylist(), np.int64) * 2 + np.array(batch.column("half").to_pylist(), np.int64)
             for numbers, texts in in_pieces(batch.column("text").to_pylist()):
                 all_runs, owner = letter_runs(texts)
-                spoken = languages[numbers][owner]
-                for language in np.unique(spoken).tolist():
-                    runs = all_runs[spoken == language]
-                    unique, number = np.unique(runs.view(f"V{4 * ORDER}").ravel(), return_counts=True)
-                    data = unique.tobytes().decode("utf-32-le")
+                spoken = groups[numbers][owner]
+                for group in np.unique(spoken).tolist():
+                    data, number = _different_runs(all_runs[spoken == group])
                     names = [data[k : k + ORDER] for k in range(0, len(data), ORDER)]
-                    columns = [pa.array([language] * len(names), pa.int32()), pa.array(names), pa.array(number, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["language", "run", "n"])
+                    half, language = (pa.array([value] * len(names), pa.int32()) for value in (group % 2, group // 2))
+                    columns = [half, language, pa.array(names), pa.array(number, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["half", "language", "run", "n"])
 
-    counted = docs.select("language", "text").mapInArrow(count, "language int, run string, n long")
-    return counted.groupBy("language", "run").agg(F.sum("n").alias("n"))
+    counted = docs.select("half", "language", "text").mapInArrow(count, "half int, language int, run string, n long")
+    return counted.groupBy("half", "language", "run").agg(F.sum("n").alias("n"))
 
 
 def _array_of(counts: DataFrame) -> Counts:
@@ -194,19 +210,12 @@ def _array_of(counts: DataFrame) -> Counts:
     return Counts(keys[order].astype(np.int32), values[order])
 
 
-def learn_languages(docs: DataFrame) -> LanguageModels:
-    """Models of every non-null ``lang`` of ``docs`` (text, lang), from all of its texts but those held for calibration.
+def _models(languages: list[str], counts: DataFrame) -> LanguageModels:
+    """Models from the counts of runs (language, run, n).
 
     The last order counts runs as they occur, the others the different letters
     before them. Discounts follow from how many runs are seen once and twice.
     """
-    ship_to_executors(docs.sparkSession)
-    labelled = docs.where("lang is not null").select("text", "lang")
-    languages = [row[0] for row in labelled.select("lang").distinct().orderBy("lang").collect()]
-    names = F.array(*[F.lit(name) for name in languages]) if languages else F.array().cast("array<string>")
-    labelled = labelled.withColumn("language", (F.array_position(names, F.col("lang")) - 1).cast("int"))
-    held = F.pmod(F.xxhash64("text"), F.lit(16)) == 0
-    counts = checkpointed(_count_runs(labelled.where(~held)))
     letters = counts.select(F.substring("run", ORDER, 1)).distinct().count()
     runs, totals, kinds, discounts = [], [], [], []
     for order in range(ORDER, 0, -1):
@@ -219,12 +228,30 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
         runs.insert(0, _array_of(counts.select(_hash_column(F.col("run"), order, language).alias("hash"), "n")))
         totals.insert(0, _array_of(counts.select(context, "n")))
         kinds.insert(0, _array_of(counts.select(context, F.lit(1).alias("n"))))
-    models = LanguageModels(languages, runs, totals, kinds, discounts, letters)
-    sample = labelled.where(held).select("text", "lang").limit(CALIBRATION_ROWS)
-    own: dict[str, list[float]] = {}
-    for row in identify_languages(sample, models).where("language = lang").select("lang", "bits").toLocalIterator():
-        own.setdefault(row["lang"], []).append(row["bits"])
-    models.limits = {name: float(np.quantile(bits, 1 - REJECTED_SHARE)) * 1.1 for name, bits in own.items()}
+    return LanguageModels(languages, runs, totals, kinds, discounts, letters)
+
+
+def learn_languages(docs: DataFrame) -> LanguageModels:
+    """Models of every non-null ``lang`` of ``docs`` (text, lang), from all of its texts.
+
+    All texts also set the limits of rejection. For that each half of them is
+    read with models of the other half, as a text that a model has learned from
+    needs fewer bits than a new one.
+    """
+    ship_to_executors(docs.sparkSession)
+    labelled = docs.where("lang is not null").select("text", "lang")
+    languages = [row[0] for row in labelled.select("lang").distinct().orderBy("lang").collect()]
+    names = F.array(*[F.lit(name) for name in languages]) if languages else F.array().cast("array<string>")
+    labelled = labelled.withColumn("language", (F.array_position(names, F.col("lang")) - 1).cast("int"))
+    labelled = labelled.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    counts = checkpointed(_count_runs(labelled))
+    models = _models(languages, checkpointed(counts.groupBy("language", "run").agg(F.sum("n").alias("n"))))
+    read = [
+        identify_languages(labelled.where(F.col("half") == half).select("text", "lang"), _models(languages, counts.where(F.col("half") != half).drop("half")))
+        for half in (0, 1)
+    ]
+    limit = F.percentile_approx("bits", 1 - REJECTED_SHARE, 10_000) * 1.1
+    models.limits = dict(read[0].unionByName(read[1]).where("language = lang").groupBy("lang").agg(limit).collect())
     return models
 
 

@@ -60,11 +60,32 @@ def test_bits_equal_plain_counts(spark):
     draw = random.Random(12)
     texts = [invented(draw, "south", 20) + draw.choice(["", ". ", " 7"]) for _ in range(80)]
     models = language.learn_languages(spark.createDataFrame([(t, "south") for t in texts], "text string, lang string"))
-    held = spark.createDataFrame([(t,) for t in texts], "text string").where("pmod(xxhash64(text), 16) = 0")
-    learned = set(texts) - {r["text"] for r in held.collect()}
     scored = invented(draw, "south", 30) + " xq"
     bits, _ = models.entropies([scored, ""])
-    assert bits[0, 0] == pytest.approx(plain_bits([t for t in texts if t in learned], scored, models.discounts, models.letters))
+    assert bits[0, 0] == pytest.approx(plain_bits(texts, scored, models.discounts, models.letters))
+
+
+def test_every_text_counts_for_the_limits(spark):
+    draw = random.Random(13)
+    texts = [invented(draw, "south", 20) for _ in range(6_000)]
+    # One text in a hundred is in another spelling, more than rejection may leave out.
+    odd = [invented(draw, "north", 20) for _ in range(60)]
+    rows = spark.createDataFrame([(t, "south") for t in texts + odd], "text string, lang string")
+    models = language.learn_languages(rows)
+    found = language.identify_languages(rows, models).collect()
+    assert sum(r["rejected"] for r in found) <= 30
+
+
+def test_runs_of_rare_characters_are_counted_alike():
+    runs, _ = language.letter_runs(["ab ab", "чта b"])
+    rare, _ = language.letter_runs(["ab ab", "чта b", "𐐨𐐩"])
+
+    def counted(runs):
+        data, number = language._different_runs(runs)
+        return {data[k : k + 4]: n for k, n in zip(range(0, len(data), 4), number.tolist())}
+
+    assert counted(runs) == Counter("".join(map(chr, run)) for run in runs.tolist())
+    assert counted(rare) == Counter("".join(map(chr, run)) for run in rare.tolist())
 
 
 def test_nothing_learned_and_long_texts(spark, no_docs, monkeypatch):
