@@ -20,6 +20,7 @@ from tempest.operators.ordered import (
     running_count,
     with_bucket,
 )
+from tempest.session import scratch_path
 
 
 def user_sessions(messages: DataFrame, gap_ms: int = 30 * 60_000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -32,6 +33,10 @@ def user_sessions(messages: DataFrame, gap_ms: int = 30 * 60_000, rows_per_bucke
     known = messages.filter(F.col("user").isNotNull() & F.col("rowtime").isNotNull())
     sent = known.groupBy("user", F.unix_micros("rowtime").alias("at"), "message").agg(F.count(F.lit(1)).alias("records"))
     moments = sent.groupBy("user", "at").agg(F.count(F.lit(1)).alias("messages"), F.sum("records").alias("records"))
+    # Planning and scans read these rows several times; stored, the messages are decoded once.
+    stored = scratch_path(messages.sparkSession, "sessions")
+    moments.write.parquet(stored)
+    moments = messages.sparkSession.read.parquet(stored)
     buckets = plan_buckets(moments, "at", rows_per_bucket, "user")
     df = prepare_scan(moments, ["user"], buckets, "at")
     df = previous_row(df, ["user"], "at", ["at"], "prev", raw=boundary_rows(moments, buckets))

@@ -17,6 +17,16 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 JSON_SPACE = " \t\n\r"
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as a column that is computed once for each row.
+
+    Spark puts a column's expression in place of its name, also in filters on what
+    is derived from it, and would parse a payload dozens of times. It does not do so
+    with what ``explode`` returns.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _field(v: Column, name: str) -> tuple[Column, Column, Column]:
     """(variant value, its type name, present-and-not-JSON-null) of top-level field ``name``."""
     path = f"$.{name}"
@@ -41,7 +51,8 @@ def decode_messages(records: DataFrame, payload: str = "payload") -> DataFrame:
     text = F.col(payload)
     trimmed = F.trim(text, F.lit(JSON_SPACE))
     # The parser stops at the end of the first value; as the only item of a list, the payload has to be one value.
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    df = _once(records, "_items", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    items = F.col("_items")
     v = F.try_variant_get(items, "$[0]", "variant")
     is_object = (
         v.isNotNull()
@@ -50,7 +61,7 @@ def decode_messages(records: DataFrame, payload: str = "payload") -> DataFrame:
         & trimmed.startswith("{")
         & trimmed.endswith("}")
     )
-    df = records.withColumn("_v", F.when(is_object, v))
+    df = _once(df, "_v", F.when(is_object, v))
     vv = F.col("_v")
 
     u, u_kind, u_present = _field(vv, "user")

@@ -3,6 +3,8 @@
 import subprocess
 import sys
 
+from pyspark.sql import functions as F
+
 from tempest.operators.joins import interval_join
 from tempest.plans.coded import coded_events_from
 from tempest.session import package_zip
@@ -96,3 +98,11 @@ def test_a_half_written_attempt_is_completed(spark, tmp_path):
         assert sorted(r["seq"] for r in spark.read.parquet(str(path)).collect()) == list(range(30))
     write_once(rows, str(tmp_path / "batch=1"))
     assert spark.read.parquet(str(tmp_path / "batch=1")).count() == 30
+
+
+def test_a_payload_is_parsed_once(spark):
+    records = spark.createDataFrame([(0, 0, '{"user":1}')], "topic_partition int, kafka_offset long, payload string")
+    known = decode_messages(records).where("status = 'ok' AND user IS NOT NULL")
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["user"] for r in known.collect()] == [1]
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
