@@ -36,6 +36,8 @@ def _as_list(x: str | Sequence[str] | None) -> list[str]:
 SAMPLE_ROWS = 500_000
 # More hot keys than this and every key is split instead of listing them.
 MAX_HOT_KEYS = 10_000
+# A task sorts about this many rows, so that its memory stays the same however large the table is.
+ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,8 @@ class Buckets:
     hot: tuple = ()
     # True when some row has so many copies that they must collapse before the shuffle.
     heavy_copies: bool = False
+    # Partitions that the rows are dealt over; None leaves it to adaptive execution, for tables of a few tasks.
+    partitions: int | None = None
 
     def expr(self) -> Column:
         c = F.col(self.column)
@@ -128,20 +132,21 @@ def plan_buckets(
         return Buckets(column, 1, key)
     lo, hi, n = stats
     width = bucket_width(lo, hi, n, rows_per_bucket)
+    partitions = -(-n // ROWS_PER_TASK) if n > 8 * ROWS_PER_TASK else None
     if n <= rows_per_bucket // 2:
         # Too few rows for any key or any row's copies to need splitting.
-        return Buckets(column, width, key)
+        return Buckets(column, width, key, partitions=partitions)
     frac = min(1.0, SAMPLE_ROWS / n)
     cols = [column] if key is None else [column, key]
     sampled = df.select(*cols).sample(False, frac, seed=17) if frac < 1.0 else df.select(*cols)
     floor = F.lit(max(1.0, rows_per_bucket / 2 * frac))
     heavy = sampled.groupBy(column).count().filter(F.col("count") >= floor).count() > 0
     if key is None:
-        return Buckets(column, width, heavy_copies=heavy)
+        return Buckets(column, width, heavy_copies=heavy, partitions=partitions)
     hot = sampled.groupBy(key).count().filter(F.col("count") >= floor)
     if hot.count() > MAX_HOT_KEYS:
-        return Buckets(column, width, heavy_copies=heavy)
-    return Buckets(column, width, key, tuple(r[0] for r in hot.collect()), heavy)
+        return Buckets(column, width, heavy_copies=heavy, partitions=partitions)
+    return Buckets(column, width, key, tuple(r[0] for r in hot.collect()), heavy, partitions)
 
 
 def _order_key(order: list[str]) -> Column:
@@ -176,10 +181,12 @@ def bucketed(
 ) -> DataFrame:
     """Add the bucket column and hash-partition by (keys, bucket), the layout every scan here uses.
 
-    Without ``partitions`` adaptive execution may merge small partitions,
-    which suits JVM work. Stages that run Python per row pass an explicit
-    count so that the work stays spread over all task slots.
+    The number of partitions follows from the number of rows. Adaptive execution
+    would merge partitions by their compressed size, and millions of narrow rows
+    fit into that. Stages that run Python per row pass an explicit count so that
+    the work stays spread over all task slots.
     """
+    partitions = partitions or buckets.partitions
     df = with_bucket(df, buckets)
     if partitions:
         return df.repartition(partitions, *keys, BUCKET)
@@ -213,6 +220,7 @@ def prepare_scan(
     second exchange.
     """
     keys = _as_list(keys)
+    partitions = partitions or buckets.partitions
     if buckets.heavy_copies:
         deduped = dedupe_bucketed(with_bucket(df, buckets), keys, order)
         if partitions:

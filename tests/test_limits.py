@@ -106,3 +106,14 @@ def test_a_payload_is_parsed_once(spark):
     plan = known._jdf.queryExecution().optimizedPlan().toString()
     assert [r["user"] for r in known.collect()] == [1]
     assert plan.count("parseJson") + plan.count("parse_json") == 1
+
+
+def test_a_task_sorts_a_bounded_number_of_rows(spark, monkeypatch):
+    from tempest.operators import ordered
+    from tempest.operators.alerts import jump_alerts
+
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 500)
+    readings = spark.range(10_000).selectExpr("id AS seq", "concat('s_', id % 1000) AS id", "seq AS ts_ms", "seq % 7 * 10D AS temperature")
+    alerts = jump_alerts(readings)
+    sizes = alerts.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 10 and max(r["count"] for r in sizes) < 1_500
