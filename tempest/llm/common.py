@@ -79,7 +79,7 @@ class Remembered(dict):
     are used, so frequent ones stay. Texts over 64 characters are computed anew.
     """
 
-    def __init__(self, compute: Callable[[str], Any], limit: int = 400_000):
+    def __init__(self, compute: Callable[[str], Any], limit: int = 100_000):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 
