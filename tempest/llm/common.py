@@ -86,8 +86,11 @@ class Remembered(dict):
     def __missing__(self, text: str) -> Any:
         result = self.older[text] if text in self.older else self.compute(text)
         if len(text) <= 64:
-            if len(self) >= self.limit:
-                self.older = dict(self)
-                self.clear()
-            self[text] = result
+            self.keep(text, result)
         return result
+
+    def keep(self, text: str, result: Any) -> None:
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[text] = result
