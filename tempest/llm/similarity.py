@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tempest.llm.common import checkpointed, lookup
 from tempest.llm.graph import connected_components
-from tempest.llm.words import mix, window_hashes, word_hashes
+from tempest.llm.words import mix, small_batches, window_hashes, word_hashes
 from tempest.session import ship_to_executors
 
 # Prefixes are lengthened by up to this many shingles. Verifying a candidate costs about as much as so many postings.
@@ -47,7 +47,7 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, size and hash of each document's set, and the prefix by hash order that screens it."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, firsts = word_hashes(batch.column("text"), fold_case=True)
             sizes, keys, prefixes, needs = [], [], [], []
             for a, b in zip(firsts[:-1], firsts[1:]):
@@ -74,7 +74,7 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, firsts = word_hashes(batch.column("text"), fold_case=True)
             found = [np.unique(window_hashes(hashes[a:b], words)) for a, b in zip(firsts[:-1], firsts[1:])]
             columns = [pa.array(map(_set_key, found), pa.int64()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))]

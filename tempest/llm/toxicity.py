@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempest.llm.common import Remembered, checkpointed
-from tempest.llm.words import mix, window_hashes, word_hashes
+from tempest.llm.words import mix, small_batches, window_hashes, word_hashes
 from tempest.session import ship_to_executors
 
 # Labelled documents that the lexicon and the regression are learned from, at most (about).
@@ -212,7 +212,7 @@ def _one_of_each_copy(sample: DataFrame, rounds: int = 4) -> DataFrame:
 
     def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = mix(np.arange(1, rounds + 1, dtype=np.uint64))[:, None]
-        for batch in batches:
+        for batch in small_batches(batches):
             words, firsts = word_hashes(batch.column("text"))
             runs = [window_hashes(words[a:b], 5) for a, b in zip(firsts[:-1], firsts[1:])]
             keys = [mix(r ^ salts).min(axis=1).view(np.int64).tolist() if len(r) else [0] * rounds for r in runs]

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# Rows whose words are hashed together; the arrays for that take some ten times the memory of their texts.
+ROWS_AT_ONCE = 256
+
 # Bytes hashed at a time; a longer word is taken whole.
 SLICE = 1 << 16
 
@@ -37,6 +42,13 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return known[:count] if count <= len(known) else np.cumprod(np.full(count, base))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins (one more entry closes the last); null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
