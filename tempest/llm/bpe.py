@@ -29,7 +29,7 @@ from tempest.session import ship_to_executors
 
 # Characters taken from a text at a time.
 PIECE = 1 << 16
-# Characters of a group of texts whose new words are encoded together, at most; words merged side by side, and their longest.
+# Bytes of a group of texts whose new words are encoded together, at most; words merged side by side, and their longest.
 GROUP, WORDS_AT_ONCE, SHORT_WORD = 1 << 22, 4096, 24
 
 # Unicode's white space. Python's own split() also cuts at four control characters, which are text here.
@@ -265,12 +265,13 @@ def load_codec(path: str) -> BpeCodec:
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
 
 
-def _known_keys(codec: BpeCodec, texts: list[str], table: str) -> Iterator[Iterable[list[str]]]:
-    """Each text's blocks of keys, after the new words of all texts, or of a block if they are long, were learned."""
+def _with_keys(codec: BpeCodec, column: pa.Array, table: str) -> Iterator[tuple[str, Iterable[list[str]]]]:
+    """Each text with its blocks of keys; the new words of all texts, or of a block if they are long, are learned first."""
     remembered = getattr(codec, table)
-    if sum(map(len, texts)) <= GROUP:
-        split = [list(codec.split_keys(text)) for text in texts]
-        codec.learn(chain.from_iterable(split), remembered)
+    texts = (text.as_py() or "" for text in column)
+    if column.nbytes <= GROUP:
+        split = [(text, list(codec.split_keys(text))) for text in texts]
+        codec.learn(chain.from_iterable(blocks for _, blocks in split), remembered)
         yield from split
         return
 
@@ -279,7 +280,8 @@ def _known_keys(codec: BpeCodec, texts: list[str], table: str) -> Iterator[Itera
             codec.learn([keys], remembered)
             yield keys
 
-    yield from map(learned, texts)
+    for text in texts:
+        yield text, learned(text)
 
 
 def _per_text(docs: DataFrame, tokenizer: str, columns: str, measure, table: str = "words") -> DataFrame:
@@ -298,8 +300,7 @@ def _per_text(docs: DataFrame, tokenizer: str, columns: str, measure, table: str
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                texts = [text or "" for text in batch.column("text").to_pylist()]
-                results = [measure(codec, text, keys) for text, keys in zip(texts, _known_keys(codec, texts, table))]
+                results = [measure(codec, text, keys) for text, keys in _with_keys(codec, batch.column("text"), table)]
                 arrays = [pa.array(values, kind) for values, kind in zip(zip(*results), added.values())]
                 names = [*(field.name for field in others), *added]
                 yield pa.RecordBatch.from_arrays([*(batch.column(field.name) for field in others), *arrays], names=names)
