@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,10 @@ REJECTED_SHARE = 0.005
 # Characters worked on at a time.
 PIECE = 1 << 20
 SPACE = 32
+# The model that counts all texts; 0 and 1 each leave out the half that they are to read.
+WHOLE = 2
+# Keys of the models' tables: hashes of runs and of their contexts, low counts of runs, and letters.
+RUN, CONTEXT, RARE, LETTER = range(4)
 
 
 @lru_cache(maxsize=1)
@@ -182,7 +186,7 @@ def _packed(runs: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _count_runs(docs: DataFrame) -> DataFrame:
-    """(half, language, run, n) over whole texts, counted within every batch before anything is shuffled."""
+    """(language, run, first, second) over whole texts: the run's count in either half, added up within every batch before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,36 +203,67 @@ def _count_runs(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, names=["half", "language", "run", "n"])
 
     counted = docs.select("half", "language", "text").mapInArrow(count, "half int, language int, run string, n long")
-    return counted.groupBy("half", "language", "run").agg(F.sum("n").alias("n"))
+    halves = [F.sum(F.when(F.col("half") == half, F.col("n")).otherwise(0)).alias(name) for half, name in enumerate(("first", "second"))]
+    return counted.groupBy("language", "run").agg(*halves)
 
 
-def _array_of(counts: DataFrame) -> Counts:
-    """Counts by hash as sorted arrays; ``SLOTS`` bounds their length."""
-    table = counts.groupBy("hash").agg(F.sum("n").alias("n")).toArrow()
-    keys, values = (table.column(name).to_numpy() for name in ("hash", "n"))
-    order = np.argsort(keys)
-    return Counts(keys[order].astype(np.int32), values[order])
-
+def _model_tables(counts: DataFrame) -> DataFrame:
+    """(model, order, kind, key, n, runs): what three models need, of every order, in one table.
 
-def _models(languages: list[str], counts: DataFrame) -> LanguageModels:
-    """Models from the counts of runs (language, run, n).
-
-    The last order counts runs as they occur, the others the different letters
-    before them. Discounts follow from how many runs are seen once and twice.
+    Models 0 and 1 are to read the first and the second half of the texts and
+    count the other one; ``WHOLE`` counts both. The last order counts runs as
+    they occur, the others the different letters before them. ``n`` adds up
+    these counts by ``key``, and ``runs`` tells how many runs share it. All
+    models and orders are added up together, as each shuffle leaves a file for
+    every task, however little there is in it.
     """
-    letters = counts.select(F.substring("run", ORDER, 1)).distinct().count()
-    runs, totals, kinds, discounts = [], [], [], []
+    by_model = F.posexplode(F.array("second", "first", F.col("first") + F.col("second"))).alias("model", "n")
+    counts = counts.select("language", "run", by_model).where("n > 0")
+    parts = []
     for order in range(ORDER, 0, -1):
         if order < ORDER:
-            counts = counts.groupBy("language", F.substring("run", 2, order).alias("run")).agg(F.count(F.lit(1)).alias("n"))
-        once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-        discounts.insert(0, min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5)
-        language = F.col("language")
-        context = _hash_column(F.col("run"), order - 1, language).alias("hash")
-        runs.insert(0, _array_of(counts.select(_hash_column(F.col("run"), order, language).alias("hash"), "n")))
-        totals.insert(0, _array_of(counts.select(context, "n")))
-        kinds.insert(0, _array_of(counts.select(context, F.lit(1).alias("n"))))
-    return LanguageModels(languages, runs, totals, kinds, discounts, letters)
+            shorter = F.substring("run", 2, order).alias("run")
+            counts = counts.groupBy("model", "language", shorter).agg(F.count(F.lit(1)).alias("n"))
+        keys = {
+            RUN: _hash_column(F.col("run"), order, F.col("language")),
+            CONTEXT: _hash_column(F.col("run"), order - 1, F.col("language")),
+            RARE: F.least("n", F.lit(3)),
+        }
+        if order == 1:
+            keys[LETTER] = F.ascii("run")
+        entries = F.array(*[F.struct(F.lit(kind).alias("kind"), key.cast("int").alias("key")) for kind, key in keys.items()])
+        parts.append(counts.select("model", F.lit(order).alias("order"), F.explode(entries).alias("entry"), "n"))
+    together = reduce(DataFrame.unionByName, parts).select("model", "order", "entry.*", "n")
+    return together.groupBy("model", "order", "kind", "key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("runs"))
+
+
+def _arrays_of(table: DataFrame) -> tuple[Counts, Counts]:
+    """``n`` and ``runs`` by hash as sorted arrays; ``SLOTS`` bounds their length."""
+    rows = table.select("key", "n", "runs").toArrow()
+    keys, n, runs = (rows.column(name).to_numpy() for name in ("key", "n", "runs"))
+    order = np.argsort(keys)
+    return Counts(keys[order], n[order]), Counts(keys[order], runs[order])
+
+
+def _models(languages: list[str], tables: DataFrame) -> list[LanguageModels]:
+    """The three models of :func:`_model_tables`. Discounts follow from how many runs are seen once and twice."""
+    rare = F.when(F.col("kind") == RARE, F.col("key")).alias("seen")
+    few = tables.where(F.col("kind").isin(RARE, LETTER)).groupBy("model", "order", "kind", rare)
+    numbers = {tuple(row[:4]): row[4:] for row in few.agg(F.sum("runs"), F.count(F.lit(1))).collect()}
+    models = []
+    for model in range(WHOLE + 1):
+        runs, totals, kinds, discounts = [], [], [], []
+        for order in range(1, ORDER + 1):
+            once, twice = (numbers.get((model, order, RARE, seen), (0, 0))[0] for seen in (1, 2))
+            discounts.append(min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5)
+            own = tables.where((F.col("model") == model) & (F.col("order") == order))
+            runs.append(_arrays_of(own.where(F.col("kind") == RUN))[0])
+            total, different = _arrays_of(own.where(F.col("kind") == CONTEXT))
+            totals.append(total)
+            kinds.append(different)
+        letters = numbers.get((model, 1, LETTER, None), (0, 0))[1]
+        models.append(LanguageModels(languages, runs, totals, kinds, discounts, letters))
+    return models
 
 
 def learn_languages(docs: DataFrame) -> LanguageModels:
@@ -244,11 +279,9 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
     names = F.array(*[F.lit(name) for name in languages]) if languages else F.array().cast("array<string>")
     labelled = labelled.withColumn("language", (F.array_position(names, F.col("lang")) - 1).cast("int"))
     labelled = labelled.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
-    counts = checkpointed(_count_runs(labelled))
-    models = _models(languages, checkpointed(counts.groupBy("language", "run").agg(F.sum("n").alias("n"))))
+    *halves, models = _models(languages, checkpointed(_model_tables(checkpointed(_count_runs(labelled)))))
     read = [
-        identify_languages(labelled.where(F.col("half") == half).select("text", "lang"), _models(languages, counts.where(F.col("half") != half).drop("half")))
-        for half in (0, 1)
+        identify_languages(labelled.where(F.col("half") == half).select("text", "lang"), own) for half, own in enumerate(halves)
     ]
     limit = F.percentile_approx("bits", 1 - REJECTED_SHARE, 10_000) * 1.1
     models.limits = dict(read[0].unionByName(read[1]).where("language = lang").groupBy("lang").agg(limit).collect())

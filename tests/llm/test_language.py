@@ -95,3 +95,19 @@ def test_nothing_learned_and_long_texts(spark, no_docs, monkeypatch):
     monkeypatch.setattr(language, "PIECE", 7)
     pieces = list(language.in_pieces(["abcdefghij", None, "", "klm", "n"]))
     assert pieces == [([0], ["abcdefg"]), ([0, 3, 4], ["hij", "klm", "n"])]
+
+
+def test_all_models_share_their_shuffles(spark):
+    draw = random.Random(14)
+    rows = spark.createDataFrame([(invented(draw, name, 20), name) for name in SYLLABLES for _ in range(40)], "text string, lang string")
+    context = spark.sparkContext
+    context.setJobGroup("shared-shuffles", "learning")
+    try:
+        language.learn_languages(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("shared-shuffles")]
+    # Each job has one stage that returns its result; any other writes a shuffle, with files for every task.
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert len(stages) <= 100
