@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tempest.functions import parse_coded_line
@@ -34,6 +34,24 @@ from tempest.streaming.windows import AlertWindows, CogroupWindows, WindowStream
 
 # ---------------------------------------------------------------- runners
 
+# Parts that a query's state is dealt over, for each core. Each part costs time in every micro-batch, even without rows.
+STATE_PARTS_PER_CORE = 4
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state has parts for the cores there are, and no more than the session's shuffles have.
+
+    A query takes its own copy of the session's settings, and one that goes on
+    from a checkpoint keeps the number of parts it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    parts = spark.conf.get(name)
+    spark.conf.set(name, min(int(parts), STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, parts)
+
 
 def run_to_files(
     df: DataFrame, output_path: str, checkpoint_path: str, mode: str = "append", available_now: bool = True
@@ -43,7 +61,7 @@ def run_to_files(
     w = w.outputMode(mode)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    q = _start(w, df.sparkSession)
     if available_now:
         q.awaitTermination()
     return q
@@ -57,7 +75,7 @@ def run_batches(
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path).outputMode(mode)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    q = _start(w, df.sparkSession)
     if available_now:
         q.awaitTermination()
     return q

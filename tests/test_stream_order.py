@@ -72,3 +72,18 @@ def test_smoothing_of_files_out_of_order(spark, tables, tmp_path):
     r = staged(spark, tables[0], "readings", f"{tmp_path}/r", SWAPPED)
     expected = {tuple(row) for row in smooth(tables[0]).select("seq", "id", "ts_ms", "celsius").collect()}
     assert final(spark, jobs.smoothed_readings_stream(r), tmp_path) == expected != set()
+
+
+def test_state_has_parts_for_the_cores_there_are(spark, tables, tmp_path):
+    staged(spark, tables[0], "readings", f"{tmp_path}/in", range(2))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    most = 4 * spark.sparkContext.defaultParallelism
+    try:
+        for wanted, parts in ((most + 10, most), (3, 3)):
+            spark.conf.set("spark.sql.shuffle.partitions", wanted)
+            counts = table_stream(spark, f"{tmp_path}/in/*", "readings").groupBy("id").count()
+            query = jobs.run_batches(counts, lambda batch, _: batch.collect(), f"{tmp_path}/checkpoint-{parts}", mode="complete")
+            assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == parts
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(wanted)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
