@@ -26,6 +26,8 @@ SLOTS = 1 << 22
 FACTOR = 1_000_003
 # The share of right texts that calibration lets a model reject.
 REJECTED_SHARE = 0.005
+# Log chances that a model remembers, over all languages.
+REMEMBERED = 1 << 22
 # Characters worked on at a time.
 PIECE = 1 << 20
 SPACE = 32
@@ -54,8 +56,7 @@ def letter_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     # The character added to each text ends its last word.
     codes = np.frombuffer("".join((text or "") + " " for text in texts).encode("utf-32-le", "replace"), np.uint32)
-    ends = np.cumsum([len(text or "") + 1 for text in texts])
-    owner = np.searchsorted(ends, np.arange(len(codes)), side="right")
+    owner = np.repeat(np.arange(len(texts)), [len(text or "") + 1 for text in texts])
     letters = letter_table()[codes]
     kept = np.ones(len(letters), bool)
     kept[1:] = (letters[1:] != SPACE) | (letters[:-1] != SPACE)
@@ -64,9 +65,10 @@ def letter_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([np.full(ORDER - 1, SPACE, np.int32), letters])
     runs = np.lib.stride_tricks.sliding_window_view(padded, ORDER)[: len(letters)].copy()
     # Nothing before a text's own first letter belongs to it.
-    first = np.searchsorted(owner, owner)
-    for back in range(1, ORDER):
-        runs[np.arange(len(letters)) - first < back, ORDER - 1 - back] = SPACE
+    sizes = np.bincount(owner, minlength=len(texts))
+    firsts = np.cumsum(sizes) - sizes
+    for place in range(ORDER - 1):
+        runs[firsts[sizes > place] + place, : ORDER - 1 - place] = SPACE
     return runs, owner
 
 
@@ -114,6 +116,25 @@ class Counts:
         return np.where(self.keys[place] == hashes, self.values[place], 0).astype(np.float64)
 
 
+class RememberedChances:
+    """Log chances of runs met before, one run for each place of a table of fixed size; a new run takes the place of an old one."""
+
+    def __init__(self, languages: int):
+        self.bits = max(REMEMBERED // max(languages, 1), 2).bit_length() - 1
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        # 0 marks an empty place, except where key 0 itself belongs. This one belongs elsewhere.
+        self.keys[0] = 1 << 63
+        self.logs = np.zeros((languages, 1 << self.bits))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def keep(self, keys: np.ndarray, logs: np.ndarray) -> None:
+        places, chosen = np.unique(self.places(keys), return_index=True)
+        self.keys[places] = keys[chosen]
+        self.logs[:, places] = logs[:, chosen]
+
+
 @dataclass
 class LanguageModels:
     """Counts of runs, of what follows each context, and of the different letters that follow it, by order."""
@@ -142,15 +163,22 @@ class LanguageModels:
         """Bits of every text under every model (texts by languages), and the number of its characters."""
         runs, owner = letter_runs(texts)
         sizes = np.bincount(owner, minlength=len(texts))
-        # A text repeats its runs often, so each different one is looked up once.
         packed = np.zeros(len(runs), np.uint64)
         for k in range(ORDER):
             packed = packed * np.uint64(0x9E3779B97F4A7C15) + runs[:, k].astype(np.uint64) + np.uint64(1)
-        _, first, place = np.unique(packed, return_index=True, return_inverse=True)
+        # Texts repeat their runs often, so most are remembered, and each different new one is looked up once.
+        known = self.remembered
+        places = known.places(packed)
+        new = np.flatnonzero(known.keys[places] != packed)
+        keys, first, again = np.unique(packed[new], return_index=True, return_inverse=True)
+        logs = np.empty((len(self.languages), len(keys)))
         bits = np.empty((len(texts), len(self.languages)))
         for language in range(len(self.languages)):
-            logs = self.log_chances(runs[first], language)[place]
-            bits[:, language] = -np.bincount(owner, logs, len(texts))
+            logs[language] = self.log_chances(runs[new[first]], language)
+            chances = known.logs[language][places]
+            chances[new] = logs[language][again]
+            bits[:, language] = -np.bincount(owner, chances, len(texts))
+        known.keep(keys, logs)
         return bits, sizes
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +190,10 @@ class LanguageModels:
             np.add.at(sizes, numbers, own_sizes)
         return bits / np.maximum(sizes, 1)[:, None], sizes
 
+    @cached_property
+    def remembered(self) -> RememberedChances:
+        return RememberedChances(len(self.languages))
+
     @cached_property
     def accepted_bits(self) -> np.ndarray:
         return np.array([self.limits.get(name, np.inf) for name in self.languages])

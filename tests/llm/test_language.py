@@ -65,6 +65,27 @@ def test_bits_equal_plain_counts(spark):
     assert bits[0, 0] == pytest.approx(plain_bits(texts, scored, models.discounts, models.letters))
 
 
+def test_known_runs_are_not_looked_up_again(spark, monkeypatch):
+    draw = random.Random(15)
+    rows = [(invented(draw, name, 20), name) for name in SYLLABLES for _ in range(20)]
+    models = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts, looked_up, plain = [text for text, _ in rows], [], language.LanguageModels.log_chances
+
+    def counted(self, runs, number):
+        looked_up.append(len(runs))
+        return plain(self, runs, number)
+
+    monkeypatch.setattr(language.LanguageModels, "log_chances", counted)
+    first, _ = models.entropies(texts)
+    met = sum(looked_up)
+    again, _ = models.entropies(texts)
+    assert (first == again).all() and sum(looked_up) < met * 1.1
+    # Runs that find no place are looked up each time.
+    monkeypatch.setattr(language, "REMEMBERED", 24)
+    del models.remembered
+    assert all((models.entropies(texts)[0] == first).all() for _ in range(2))
+
+
 def test_every_text_counts_for_the_limits(spark):
     draw = random.Random(13)
     texts = [invented(draw, "south", 20) for _ in range(6_000)]
