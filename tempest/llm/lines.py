@@ -63,12 +63,16 @@ def remove_repeated_passages(docs: DataFrame, sentences: bool = True, least_char
         row_limit=200_000,
     )
     same = docs["doc_id"].eqNullSafe(covered["covered_id"]) & (own_hash == covered["covered_hash"])
-    lines = F.split("text", line_end, -1)
-    joined = docs.join(covered, same, "left").withColumn("all_lines", F.when(F.col("covered_lines").isNotNull(), lines))
-    rest = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), F.col("covered_lines"))
-    text = F.array_join(F.transform(rest, lambda i: F.get(F.col("all_lines"), i)), "")
+
+    def uncovered(lines: Column) -> Column:
+        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered_lines"))
+        return F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "")
+
+    # The lines are a variable here. Filters on the new text repeat its expression, which must not split the text for every line.
+    text = F.get(F.transform(F.array(F.split("text", line_end, -1)), uncovered), F.lit(0))
     return (
-        joined.withColumn("text", F.when(F.col("covered_lines").isNull(), F.col("text")).otherwise(text))
+        docs.join(covered, same, "left")
+        .withColumn("text", F.when(F.col("covered_lines").isNull(), F.col("text")).otherwise(text))
         .withColumn("removed_lines", F.coalesce(F.size("covered_lines"), F.lit(0)))
         .select(*docs.columns, "removed_lines")
     )
